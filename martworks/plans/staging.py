@@ -22,6 +22,24 @@ CUSTOMER_STATUSES = ("active", "inactive")
 
 _ORDER_STATUS_LIST = ", ".join(f"'{s}'" for s in ORDER_STATUSES)
 
+
+
+def orders_staging_sql(carry: tuple[str, ...] = ()) -> str:
+    """The order staging SELECT; ``carry`` adds raw columns (e.g. ``loaded_at``)
+    for jobs that need the landing metadata staging itself drops."""
+    extra = "".join(f",\n               {c}" for c in carry)
+    return f"""
+        SELECT order_id,
+               customer_id,
+               product_id,
+               {cents_to_dollars_sql('amount_cents')} AS amount_dollars,
+               status,
+               CAST(ordered_at AS TIMESTAMP_NTZ) AS ordered_at{extra}
+        FROM {{source}}
+        WHERE order_id IS NOT NULL
+          AND status IN ({_ORDER_STATUS_LIST})"""
+
+
 STAGING_SQL: dict[str, str] = {
     "stg_customers": """
         SELECT customer_id,
@@ -33,16 +51,7 @@ STAGING_SQL: dict[str, str] = {
                status
         FROM {source}
         WHERE customer_id IS NOT NULL""",
-    "stg_orders": f"""
-        SELECT order_id,
-               customer_id,
-               product_id,
-               {cents_to_dollars_sql('amount_cents')} AS amount_dollars,
-               status,
-               CAST(ordered_at AS TIMESTAMP_NTZ) AS ordered_at
-        FROM {{source}}
-        WHERE order_id IS NOT NULL
-          AND status IN ({_ORDER_STATUS_LIST})""",
+    "stg_orders": "",
     "stg_products": f"""
         SELECT product_id,
                product_name,
@@ -92,6 +101,8 @@ STAGING_SOURCES = {
     "stg_customer_snapshot_source": "raw_customer_snapshot",
 }
 
+STAGING_SQL["stg_orders"] = orders_staging_sql()
+
 STAGING_MODELS = tuple(STAGING_SQL)
 
 
