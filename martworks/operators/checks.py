@@ -61,9 +61,8 @@ def freshness(df: DataFrame, rule: Freshness, as_of: dt.datetime) -> DataFrame:
     """
     as_of_lit = F.lit(as_of).cast("timestamp_ntz")
     newest = df.agg(F.max(rule.column).alias("max_loaded_at"))
-    age = (F.unix_micros(as_of_lit.cast("timestamp"))
-           - F.unix_micros(F.col("max_loaded_at").cast("timestamp")))
-    age_seconds = F.floor(age / F.lit(1_000_000)).cast("bigint")
+    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), as_of_lit)
+    age_seconds = F.timestamp_diff("SECOND", F.col("max_loaded_at"), as_of_lit)
     warn_s = int(rule.warn_after.total_seconds() * 1_000_000)
     error_s = int(rule.error_after.total_seconds() * 1_000_000)
     status = (F.when(F.col("max_loaded_at").isNull(), F.lit("error"))

@@ -144,7 +144,12 @@ def build_dev_lookback(orders: DataFrame, target: str, as_of: dt.date | str | No
     return dev_lookback(orders, "ordered_at", target, days=days, as_of=as_of)
 
 
+# The as-of date used when none is given: the last day of the sample feeds' order period.
+DEFAULT_LOOKBACK_AS_OF = dt.date(2025, 12, 31)
+
+
 def dev_lookback_orders(spark: SparkSession, raw_dir: str, target: str = "dev",
-                        as_of: dt.date | str | None = None, days: int = 100) -> DataFrame:
+                        as_of: dt.date | str | None = DEFAULT_LOOKBACK_AS_OF,
+                        days: int = 100) -> DataFrame:
     """Staged orders cut to the development look-back window (other targets: all)."""
     return build_dev_lookback(stage_from_dir(spark, raw_dir, "stg_orders"), target, as_of, days)

@@ -20,14 +20,15 @@ MONEY_SUM = "decimal(28,2)"
 
 # Which version of an order wins: latest landing, then later order time, larger
 # amount, then smaller status, customer and product; NULL is lowest throughout.
-VERSION_ORDER: list[Column] = [
-    F.col("loaded_at").desc_nulls_last(),
-    F.col("ordered_at").desc_nulls_last(),
-    F.col("amount_dollars").desc_nulls_last(),
-    F.col("status").asc_nulls_first(),
-    F.col("customer_id").asc_nulls_first(),
-    F.col("product_id").asc_nulls_first(),
-]
+def version_order() -> list[Column]:
+    return [
+        F.col("loaded_at").desc_nulls_last(),
+        F.col("ordered_at").desc_nulls_last(),
+        F.col("amount_dollars").desc_nulls_last(),
+        F.col("status").asc_nulls_first(),
+        F.col("customer_id").asc_nulls_first(),
+        F.col("product_id").asc_nulls_first(),
+    ]
 
 CURRENT_ORDER_COLUMNS = ["order_id", "customer_id", "full_name", "amount_dollars", "status",
                          "ordered_at"]
@@ -58,8 +59,8 @@ def customer_names(customers: DataFrame) -> DataFrame:
 
 
 def latest_order_versions(landed: DataFrame) -> DataFrame:
-    """One row per order_id: its winning version under :data:`VERSION_ORDER`."""
-    return latest_per_key(landed, "order_id", VERSION_ORDER)
+    """One row per order_id: its winning version under :func:`version_order`."""
+    return latest_per_key(landed, "order_id", version_order())
 
 
 def attach_names(orders: DataFrame, names: DataFrame) -> DataFrame:
@@ -190,8 +191,7 @@ def build_repeat_purchase_gaps(current: DataFrame) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("orders"),
                          F.min("ordered_at").alias("first_order_at"),
                          F.max("ordered_at").alias("last_order_at")))
-    span_us = F.unix_micros(F.col("last_order_at").cast("timestamp")) - F.unix_micros(
-        F.col("first_order_at").cast("timestamp"))
+    span_us = F.timestamp_diff("MICROSECOND", F.col("first_order_at"), F.col("last_order_at"))
     return (per_customer.where(F.col("orders") >= 2)
             .select("customer_id", "orders", "first_order_at", "last_order_at",
                     (span_us / F.lit(86_400_000_000.0) / (F.col("orders") - 1))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martworks.sources.raw import RAW_SCHEMAS, RAW_TABLES, raw_path
 
@@ -143,3 +144,83 @@ def _schema_key(schema) -> list[tuple[str, str]]:
 def count_rows(df: DataFrame) -> int:
     """Row count computed on the cluster (one partial count per task)."""
     return df.agg(F.count(F.lit(1))).first()[0]
+
+
+class BucketedTable:
+    """A catalog table split into key buckets, each replaced on its own.
+
+    The table is partitioned by an integer bucket derived from the key (a key range or
+    a hash). Replacing a set of buckets writes their new rows to a fresh folder and
+    repoints only those partitions, so an upsert rewrites the buckets a batch touches
+    and leaves the rest of the table in place. Each partition switch is one catalog
+    step; merges applied through it must be idempotent (replaying a batch gives the
+    same rows), which makes a retried batch converge.
+    """
+
+    BUCKET = "key_bucket"
+
+    def __init__(self, warehouse: Warehouse, custom_schema: str | None, name: str,
+                 schema, bucket_of):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.namespace = warehouse.namespace(custom_schema)
+        self.name = name
+        self.schema = schema
+        self.bucket_of = bucket_of
+        self.qualified = f"`{self.namespace}`.`{name}`"
+        self.root = f"{warehouse.location(self.namespace)}/{name}"
+
+    def create_if_missing(self) -> None:
+        if self.spark.catalog.tableExists(self.qualified.replace("`", "")):
+            return
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        self.spark.sql(f"CREATE TABLE {self.qualified} ({ddl}, `{self.BUCKET}` bigint) "
+                       f"USING parquet PARTITIONED BY (`{self.BUCKET}`) "
+                       f"LOCATION '{self.root}/base'")
+
+    def read(self) -> DataFrame:
+        self.create_if_missing()
+        return self.spark.table(self.qualified)
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.BUCKET, self.bucket_of().cast("bigint"))
+
+    def touched(self, df_with_bucket: DataFrame) -> list[int]:
+        """Bucket numbers present in a batch (one small row per bucket)."""
+        return sorted(r[0] for r in df_with_bucket.select(self.BUCKET).distinct().collect())
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Stored rows of the given buckets; partition pruning skips the rest."""
+        return self.read().where(F.col(self.BUCKET).isin(*buckets))
+
+    def replace_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Make ``rows`` (with the bucket column) the whole content of ``buckets``."""
+        self.create_if_missing()
+        existing = {p for p in self._partitions()}
+        path = f"{self.root}/v-{uuid.uuid4().hex}"
+        (rows.select(*[f.name for f in self.schema.fields], self.BUCKET)
+         .repartition(self.BUCKET)
+         .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(path))
+        written = self._written_buckets(path)
+        for bucket in buckets:
+            spec = f"PARTITION (`{self.BUCKET}` = {bucket})"
+            location = f"{path}/{self.BUCKET}={bucket}"
+            if bucket in written:
+                if bucket in existing:
+                    self.spark.sql(f"ALTER TABLE {self.qualified} {spec} SET LOCATION '{location}'")
+                else:
+                    self.spark.sql(f"ALTER TABLE {self.qualified} ADD {spec} LOCATION '{location}'")
+            elif bucket in existing:
+                self.spark.sql(f"ALTER TABLE {self.qualified} DROP {spec}")
+        self.spark.sql(f"REFRESH TABLE {self.qualified}")
+
+    def _written_buckets(self, path: str) -> set[int]:
+        """Buckets that received files, from the folder names (no data is read)."""
+        schema = T.StructType([*self.schema.fields, T.StructField(self.BUCKET, T.LongType())])
+        files = self.spark.read.schema(schema).parquet(path).inputFiles()
+        marker = f"/{self.BUCKET}="
+        return {int(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f}
+
+    def _partitions(self) -> list[int]:
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified}").collect()
+        return [int(r[0].split("=", 1)[1]) for r in rows]
