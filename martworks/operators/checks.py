@@ -37,7 +37,8 @@ def relationship_violations(child: DataFrame, column: str, parent: DataFrame,
                             parent_column: str) -> DataFrame:
     """Child rows whose non-NULL key has no parent row (an anti join)."""
     keys = parent.select(F.col(parent_column).alias(column)).distinct()
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    return (child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+            .select(*child.columns))
 
 
 def row_rule_violations(df: DataFrame, violates: Column, columns: Sequence[str]) -> DataFrame:
