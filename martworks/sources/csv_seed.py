@@ -19,6 +19,11 @@ def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
+# Stands for an empty unquoted field while parsing, so that it alone becomes NULL and a
+# quoted empty field stays empty text (the parser would otherwise map both to NULL).
+UNQUOTED_EMPTY = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a headered CSV with every column as text.
 
@@ -28,7 +33,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
-            .option("nullValue", "")
+            .option("nullValue", UNQUOTED_EMPTY)
             .option("emptyValue", "")
             .option("mode", "FAILFAST")
             .option("enforceSchema", False)
