@@ -86,3 +86,14 @@ def normalize_price_unit_sql(price: str, is_dollar: str, precision: int = 2) ->
     return (f"CASE WHEN {is_dollar} = true THEN CAST({price} AS "
             f"DECIMAL({16 + precision},{precision})) "
             f"ELSE {cents_to_dollars_sql(price, precision)} END")
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds from ``start`` to ``end`` (zoneless timestamps), exact and
+    independent of the session time zone: the difference is a day-time interval
+    whose fields are summed."""
+    iv = _col(end) - _col(start)
+    return (F.extract(F.lit("DAY"), iv).cast("bigint") * F.lit(86_400_000_000)
+            + F.extract(F.lit("HOUR"), iv).cast("bigint") * F.lit(3_600_000_000)
+            + F.extract(F.lit("MINUTE"), iv).cast("bigint") * F.lit(60_000_000)
+            + (F.extract(F.lit("SECOND"), iv) * F.lit(1_000_000)).cast("bigint"))

@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.functions.expressions import micros_between
+
 
 def not_null_violations(df: DataFrame, column: str) -> DataFrame:
     """Rows whose column is NULL, all columns kept."""
@@ -62,8 +64,8 @@ def freshness(df: DataFrame, rule: Freshness, as_of: dt.datetime) -> DataFrame:
     """
     as_of_lit = F.lit(as_of).cast("timestamp_ntz")
     newest = df.agg(F.max(rule.column).alias("max_loaded_at"))
-    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), as_of_lit)
-    age_seconds = F.timestamp_diff("SECOND", F.col("max_loaded_at"), as_of_lit)
+    age = micros_between("max_loaded_at", as_of_lit)
+    age_seconds = (age / F.lit(1_000_000)).cast("bigint")
     warn_s = int(rule.warn_after.total_seconds() * 1_000_000)
     error_s = int(rule.error_after.total_seconds() * 1_000_000)
     status = (F.when(F.col("max_loaded_at").isNull(), F.lit("error"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martworks.functions.expressions import micros_between
 from martworks.operators.merge import latest_per_key
 from martworks.plans.staging import orders_staging_sql, stage_from_dir
 from martworks.sources.raw import read_raw
@@ -191,7 +192,7 @@ def build_repeat_purchase_gaps(current: DataFrame) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("orders"),
                          F.min("ordered_at").alias("first_order_at"),
                          F.max("ordered_at").alias("last_order_at")))
-    span_us = F.timestamp_diff("MICROSECOND", F.col("first_order_at"), F.col("last_order_at"))
+    span_us = micros_between("first_order_at", "last_order_at")
     return (per_customer.where(F.col("orders") >= 2)
             .select("customer_id", "orders", "first_order_at", "last_order_at",
                     (span_us / F.lit(86_400_000_000.0) / (F.col("orders") - 1))

@@ -160,8 +160,9 @@ class BucketedTable:
     BUCKET = "key_bucket"
 
     def __init__(self, warehouse: Warehouse, custom_schema: str | None, name: str,
-                 schema, bucket_of):
+                 schema, bucket_of, key_columns: Sequence[str] = ()):
         self.warehouse = warehouse
+        self.key_columns = list(key_columns)
         self.spark = warehouse.spark
         self.namespace = warehouse.namespace(custom_schema)
         self.name = name
@@ -198,8 +199,10 @@ class BucketedTable:
         self.create_if_missing()
         existing = {p for p in self._partitions()}
         path = f"{self.root}/v-{uuid.uuid4().hex}"
+        # Range-partitioned on (bucket, key): each task covers a contiguous key range,
+        # so a large bucket is written by several tasks and files stay few.
         (rows.select(*[f.name for f in self.schema.fields], self.BUCKET)
-         .repartition(self.BUCKET)
+         .repartitionByRange(self.BUCKET, *self.key_columns)
          .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(path))
         written = self._written_buckets(path)
         for bucket in buckets:

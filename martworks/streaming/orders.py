@@ -63,9 +63,10 @@ def order_stream_tables(warehouse: Warehouse, name: str = "fct_orders_stream",
                         custom_schema: str | None = MARTS) -> OrderStreamTables:
     def bucket():
         return F.floor(F.col("order_id") / F.lit(bucket_width))
-    facts = BucketedTable(warehouse, custom_schema, name, ORDER_STORE_SCHEMA, bucket)
+    facts = BucketedTable(warehouse, custom_schema, name, ORDER_STORE_SCHEMA, bucket,
+                          key_columns=["order_id"])
     counts = BucketedTable(warehouse, custom_schema, f"{name}_status_counts",
-                           STATUS_COUNT_SCHEMA, bucket)
+                           STATUS_COUNT_SCHEMA, bucket, key_columns=["status"])
     return OrderStreamTables(facts, counts)
 
 

@@ -54,8 +54,10 @@ def profile_stream_tables(warehouse: Warehouse, name: str = "customer_profile_hi
                           custom_schema: str | None = MARTS) -> ProfileStreamTables:
     def bucket():
         return F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-    log = BucketedTable(warehouse, custom_schema, f"{name}_log", PROFILE_LOG_SCHEMA, bucket)
-    history = BucketedTable(warehouse, custom_schema, name, PROFILE_HISTORY_SCHEMA, bucket)
+    log = BucketedTable(warehouse, custom_schema, f"{name}_log", PROFILE_LOG_SCHEMA, bucket,
+                        key_columns=["customer_id", "updated_at"])
+    history = BucketedTable(warehouse, custom_schema, name, PROFILE_HISTORY_SCHEMA, bucket,
+                            key_columns=["customer_id", "dbt_valid_from"])
     return ProfileStreamTables(log, history)
 
 

@@ -81,3 +81,16 @@ def test_validity_end_sentinel(spark):
     got = _one(spark, [(None,), (dt.datetime(2024, 1, 1),)], "t timestamp_ntz",
                validity_end("t"))
     assert got == [OPEN_END, dt.datetime(2024, 1, 1)]
+
+
+def test_micros_between_ignores_the_session_time_zone(spark):
+    from martworks.functions.expressions import micros_between
+    rows = [(dt.datetime(2024, 3, 9, 12, 0), dt.datetime(2024, 3, 11, 12, 0, 0, 250)),
+            (dt.datetime(2024, 3, 11, 12, 0), dt.datetime(2024, 3, 9, 11, 59, 59))]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = _one(spark, rows, "a timestamp_ntz, b timestamp_ntz", micros_between("a", "b"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [int((b - a) / dt.timedelta(microseconds=1)) for a, b in rows]
