@@ -120,7 +120,8 @@ def build_monthly_customer_activity(current: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("buyers"),
                  F.count_if(F.col("order_month") == F.col("first_month")).alias("new_buyers"),
                  F.sum("orders").alias("orders"),
-                 F.coalesce(F.sum("revenue"), _zero_money()).alias("revenue_dollars")))
+                 F.coalesce(F.sum("revenue"), _zero_money()).cast(MONEY_SUM)
+                 .alias("revenue_dollars")))
 
 
 def monthly_customer_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -147,7 +148,8 @@ def build_category_revenue(current_with_product: DataFrame, products: DataFrame)
     return (per_product.join(product_categories(products), "product_id", "left")
             .groupBy("category")
             .agg(F.sum("orders").alias("orders"),
-                 F.coalesce(F.sum("revenue"), _zero_money()).alias("revenue_dollars")))
+                 F.coalesce(F.sum("revenue"), _zero_money()).cast(MONEY_SUM)
+                 .alias("revenue_dollars")))
 
 
 def category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
