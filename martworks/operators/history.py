@@ -97,9 +97,13 @@ def snapshot_id(key: str, run_at: dt.datetime) -> Column:
 
 @dataclass
 class SnapshotResult:
-    """The history after one run, the keys skipped for repeats and the run's counts."""
+    """One run's outcome: the whole history after the run, its two parts (versions
+    still open, versions closed by this run), the keys skipped for repeats and the
+    run's key counts."""
 
     history: DataFrame
+    open_after: DataFrame
+    closed_now: DataFrame
     skipped: DataFrame
     summary: DataFrame
 
@@ -130,7 +134,8 @@ def snapshot_check(history: DataFrame | None, source: DataFrame, unique_key: str
         inserted = single.select(*new_rows_cols)
         events = (single.select(F.lit("new").alias("_snap_state"))
                   .unionByName(skipped.select(F.lit("skipped").alias("_snap_state"))))
-        return SnapshotResult(inserted, skipped, _summary(events, run_lit))
+        closed_now = inserted.limit(0)
+        return SnapshotResult(inserted, inserted, closed_now, skipped, _summary(events, run_lit))
 
     hist_cols = history.columns
     is_open = F.col("dbt_valid_to").isNull()
@@ -157,8 +162,8 @@ def snapshot_check(history: DataFrame | None, source: DataFrame, unique_key: str
         *[F.col(f"s.{c}").alias(c) for c in data_cols],
         snapshot_id(f"s.{unique_key}", run_at).alias("dbt_scd_id"),
         run_lit.alias("dbt_valid_from"), F.lit(None).cast("timestamp_ntz").alias("dbt_valid_to"))
-    new_history = (closed_before.unionByName(kept_open).unionByName(closed_now)
-                   .unionByName(inserted.select(*hist_cols)))
+    open_after = kept_open.unionByName(inserted.select(*hist_cols))
+    new_history = closed_before.unionByName(closed_now).unionByName(open_after)
 
     # Open keys with no usable source row are missing unless they were skipped.
     missing = (joined.where(F.col("_snap_state") == "absent")
@@ -168,7 +173,7 @@ def snapshot_check(history: DataFrame | None, source: DataFrame, unique_key: str
               .unionByName(missing.select(F.lit("missing").alias("_snap_state")))
               .unionByName(skipped.select(F.lit("skipped").alias("_snap_state"))))
     summary = _summary(events, run_lit)
-    return SnapshotResult(new_history, skipped, summary)
+    return SnapshotResult(new_history, open_after, closed_now, skipped, summary)
 
 
 def _key_window(key: str) -> Window:

@@ -37,11 +37,13 @@ def build_marts(warehouse: Warehouse, staged: dict[str, DataFrame],
     orders = staged["stg_orders"]
     customers = staged["stg_customers"]
     fct = build_fct_orders(orders, customers)
+    written_fct = warehouse.write_table(marts_schema, "fct_orders", fct)
     out = {
-        "fct_orders": warehouse.write_table(marts_schema, "fct_orders", fct),
+        "fct_orders": written_fct,
         "dim_customers": warehouse.write_table(marts_schema, "dim_customers",
                                                build_dim_customers(customers, orders)),
-        INCREMENTAL_TABLE: warehouse.write_table(marts_schema, INCREMENTAL_TABLE, fct),
+        # A full refresh of the incremental fact equals the full fact: copy its files.
+        INCREMENTAL_TABLE: warehouse.write_table(marts_schema, INCREMENTAL_TABLE, written_fct),
         SCD2_TABLE: warehouse.write_table(
             marts_schema, SCD2_TABLE, build_profile_scd2(staged["stg_customer_profile_history"]),
             sort_within=["customer_id", "dbt_valid_from"]),

@@ -1,10 +1,13 @@
 """Customer profile snapshots: history captured from repeated current-state extracts.
 
 Each extract is one snapshot run at its extract time. A run compares the extract with
-the stored open versions (one join on the key), closes changed versions, opens new
-ones and publishes the new history as one atomic table replacement, together with a
-row of key counts in a run log. Runs are idempotent: repeating the last run time
-changes nothing, and a run time earlier than stored history is rejected.
+the stored open versions (one join on the key), closes changed versions and opens
+new ones. History is stored split by closing run: partition 0 holds the open
+versions and partition ``r`` the versions closed by run ``r``. A run reads only the
+open partition, adds its own closed partition and then repoints the open partition,
+so closed history is written once and never rewritten. Runs are idempotent: a run
+whose time is already the latest version start changes nothing, an interrupted run
+converges when repeated, and a run time earlier than stored history is rejected.
 """
 
 from __future__ import annotations
@@ -13,38 +16,82 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martworks.operators.history import snapshot_check
 from martworks.plans.staging import stage_from_dir
-from martworks.plans.warehouse import SNAPSHOTS, Warehouse
+from martworks.plans.warehouse import SNAPSHOTS, BucketedTable, Warehouse
 
 SNAPSHOT_TABLE = "customer_profile_snapshot"
 SNAPSHOT_KEY = "customer_id"
 SNAPSHOT_CHECK_COLS = ("full_name", "email", "status")
 SNAPSHOT_SOURCE_COLS = ["customer_id", "full_name", "email", "status", "updated_at"]
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("full_name", T.StringType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("updated_at", T.TimestampNTZType()),
+    T.StructField("dbt_scd_id", T.StringType()),
+    T.StructField("dbt_valid_from", T.TimestampNTZType()),
+    T.StructField("dbt_valid_to", T.TimestampNTZType()),
+])
+OPEN_PARTITION = 0
 
 
 class SnapshotRunError(ValueError):
     """A snapshot run time earlier than the stored history."""
 
 
+def run_code(run_at: dt.datetime) -> int:
+    """The partition number of versions closed at ``run_at`` (YYYYMMDDHHMMSS)."""
+    return int(run_at.strftime("%Y%m%d%H%M%S"))
+
+
+def snapshot_store(warehouse: Warehouse, schema: str | None = SNAPSHOTS,
+                   table: str = SNAPSHOT_TABLE) -> BucketedTable:
+    def closing_run():
+        closed = F.date_format(F.col("dbt_valid_to"), "yyyyMMddHHmmss").cast("bigint")
+        return F.coalesce(closed, F.lit(OPEN_PARTITION).cast("bigint"))
+    return BucketedTable(warehouse, schema, table, SNAPSHOT_SCHEMA, closing_run,
+                         key_columns=[SNAPSHOT_KEY])
+
+
+def snapshot_history(store: BucketedTable) -> DataFrame:
+    return store.read().select(*[f.name for f in SNAPSHOT_SCHEMA.fields])
+
+
 def snapshot_run(spark: SparkSession, source: DataFrame, run_at: dt.datetime,
                  warehouse: Warehouse | None = None, schema: str | None = SNAPSHOTS,
                  table: str = SNAPSHOT_TABLE) -> DataFrame | None:
-    """Apply one snapshot run and publish the history; returns the run's key counts
-    (None when the run time was already applied)."""
+    """Apply one snapshot run and publish it; returns the run's key counts (None when
+    this run time was already applied)."""
     wh = warehouse or Warehouse(spark)
-    log_table = f"{table}_runs"
-    history = wh.table(schema, table) if wh.exists(schema, table) else None
-    if history is not None:
-        latest = history.agg(F.max("dbt_valid_from")).first()[0]
-        if latest is not None and run_at < latest:
-            raise SnapshotRunError(f"run time {run_at} is earlier than stored history {latest}")
-        if latest is not None and run_at == latest:
-            return None
-    result = snapshot_check(history, source.select(*SNAPSHOT_SOURCE_COLS), SNAPSHOT_KEY,
+    store = snapshot_store(wh, schema, table)
+    stored = store.read()
+    latest = stored.agg(F.max("dbt_valid_from")).first()[0]
+    if latest is not None and run_at < latest:
+        raise SnapshotRunError(f"run time {run_at} is earlier than stored history {latest}")
+    if latest is not None and run_at == latest:
+        return None
+    open_versions = store.read_buckets([OPEN_PARTITION]).drop(store.BUCKET)
+    first_run = latest is None
+    result = snapshot_check(None if first_run else open_versions,
+                            source.select(*SNAPSHOT_SOURCE_COLS), SNAPSHOT_KEY,
                             SNAPSHOT_CHECK_COLS, run_at)
-    wh.write_table(schema, table, result.history, sort_within=[SNAPSHOT_KEY, "dbt_valid_from"])
+    # Counts and skipped keys are recorded first, while the open partition still
+    # holds the state they describe; repeating an interrupted run rewrites them equal.
+    _record_run(wh, schema, table, result, run_at)
+    changes = store.with_bucket(result.closed_now.unionByName(result.open_after))
+    # The closed partition goes in before the open one moves, so an interruption can
+    # only leave versions visible twice (repaired by repeating the run), never lost.
+    store.replace_buckets(changes, [run_code(run_at), OPEN_PARTITION])
+    return wh.table(schema, f"{table}_runs").where(
+        F.col("snapshot_at") == F.lit(run_at).cast("timestamp_ntz"))
+
+
+def _record_run(wh: Warehouse, schema, table, result, run_at) -> None:
+    log_table = f"{table}_runs"
     runs = result.summary
     if wh.exists(schema, log_table):
         previous = wh.table(schema, log_table).where(
@@ -54,8 +101,6 @@ def snapshot_run(spark: SparkSession, source: DataFrame, run_at: dt.datetime,
     wh.write_table(schema, f"{table}_skipped",
                    result.skipped.withColumn("snapshot_at",
                                              F.lit(run_at).cast("timestamp_ntz")))
-    return wh.table(schema, log_table).where(
-        F.col("snapshot_at") == F.lit(run_at).cast("timestamp_ntz"))
 
 
 def replay_snapshots(spark: SparkSession, extracts: DataFrame,
@@ -67,7 +112,8 @@ def replay_snapshots(spark: SparkSession, extracts: DataFrame,
     the runs; every run's data work stays on the cluster.
     """
     wh = warehouse or Warehouse(spark)
-    for name in (table, f"{table}_runs", f"{table}_skipped"):
+    snapshot_store(wh, schema, table).drop()
+    for name in (f"{table}_runs", f"{table}_skipped"):
         if wh.exists(schema, name):
             spark.sql(f"DROP TABLE {wh.qualified(schema, name)}")
     times = [r[0] for r in extracts.select("snapshot_at").distinct()
@@ -87,7 +133,7 @@ def _replayed(spark: SparkSession, raw_dir: str) -> Warehouse:
 
 def customer_profile_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Snapshot history after replaying every extract."""
-    return _replayed(spark, raw_dir).table(SNAPSHOTS, SNAPSHOT_TABLE)
+    return snapshot_history(snapshot_store(_replayed(spark, raw_dir)))
 
 
 def snapshot_change_summary(spark: SparkSession, raw_dir: str) -> DataFrame:

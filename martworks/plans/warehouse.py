@@ -190,12 +190,18 @@ class BucketedTable:
         """Bucket numbers present in a batch (one small row per bucket)."""
         return sorted(r[0] for r in df_with_bucket.select(self.BUCKET).distinct().collect())
 
+    def drop(self) -> None:
+        """Remove the catalog entry (files stay where they are)."""
+        if self.spark.catalog.tableExists(self.qualified.replace("`", "")):
+            self.spark.sql(f"DROP TABLE {self.qualified}")
+
     def read_buckets(self, buckets: list[int]) -> DataFrame:
         """Stored rows of the given buckets; partition pruning skips the rest."""
         return self.read().where(F.col(self.BUCKET).isin(*buckets))
 
     def replace_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
-        """Make ``rows`` (with the bucket column) the whole content of ``buckets``."""
+        """Make ``rows`` (with the bucket column) the whole content of ``buckets``,
+        switching partitions in the order given."""
         self.create_if_missing()
         existing = {p for p in self._partitions()}
         path = f"{self.root}/v-{uuid.uuid4().hex}"
@@ -205,6 +211,8 @@ class BucketedTable:
          .repartitionByRange(self.BUCKET, *self.key_columns)
          .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(path))
         written = self._written_buckets(path)
+        # Buckets are switched in the order given, so callers decide which change a
+        # reader may see first.
         for bucket in buckets:
             spec = f"PARTITION (`{self.BUCKET}` = {bucket})"
             location = f"{path}/{self.BUCKET}={bucket}"

@@ -12,7 +12,13 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from martworks.plans.snapshots import SnapshotRunError, replay_snapshots, snapshot_run
+from martworks.plans.snapshots import (
+    SnapshotRunError,
+    replay_snapshots,
+    snapshot_history,
+    snapshot_run,
+    snapshot_store,
+)
 from martworks.plans.warehouse import Warehouse
 
 SCHEMA = "customer_id bigint, full_name string, email string, status string, updated_at timestamp_ntz"
@@ -38,19 +44,23 @@ def test_one_run_transitions(spark):
     assert (summary.new_keys, summary.changed_keys, summary.unchanged_keys,
             summary.missing_keys, summary.skipped_keys) == (1, 1, 1, 1, 1)
     hist = sorted((r.customer_id, r.full_name, r.dbt_valid_from, r.dbt_valid_to)
-                  for r in wh.table("snapshots", table).collect())
+                  for r in _history(wh, table).collect())
     assert hist == [(1, "A", R1, R2), (1, "A2", R2, None), (2, "B", R1, None),
                     (3, "C", R1, None), (4, "D", R2, None)]
-    scd_id = [r.dbt_scd_id for r in wh.table("snapshots", table).collect()
+    scd_id = [r.dbt_scd_id for r in _history(wh, table).collect()
               if r.customer_id == 4][0]
     assert scd_id == hashlib.md5(b"4||2025-04-01 00:00:00").hexdigest()
     # Repeating the last run changes nothing; an earlier run time is rejected.
     assert snapshot_run(spark, _src(spark, second), R2, wh, table=table) is None
-    assert wh.table("snapshots", table).count() == 5
+    assert _history(wh, table).count() == 5
     with pytest.raises(SnapshotRunError):
         snapshot_run(spark, _src(spark, first), R1, wh, table=table)
 
 
+def _history(wh, table):
+    return snapshot_history(snapshot_store(wh, "snapshots", table))
+
+
 def _python_replay(path):
     rows = pq.read_table(path).to_pylist()
     rows = [r for r in rows if r["customer_id"] is not None and r["updated_at"] is not None]
@@ -92,9 +102,32 @@ def test_replay_matches_python_replay(spark, odd_dir):
     replay_snapshots(spark, extracts, wh, table=table)
     got = sorted((r.customer_id, r.full_name or "", r.email or "", r.status or "",
                   r.dbt_valid_from, r.dbt_valid_to or dt.datetime.max)
-                 for r in wh.table("snapshots", table).collect())
+                 for r in _history(wh, table).collect())
     want = sorted((v["customer_id"], v["full_name"] or "", v["email"] or "", v["status"] or "",
                    v["dbt_valid_from"], v["dbt_valid_to"] or dt.datetime.max) for v in want_hist)
     assert got == want
     summary = sorted(tuple(r) for r in wh.table("snapshots", f"{table}_runs").collect())
     assert summary == want_summary
+
+
+def test_interrupted_run_converges_when_repeated(spark):
+    from martworks.operators.history import snapshot_check
+    from martworks.plans.snapshots import (
+        SNAPSHOT_CHECK_COLS,
+        SNAPSHOT_KEY,
+        run_code,
+    )
+    wh = Warehouse(spark)
+    table = f"snap_{uuid.uuid4().hex[:6]}"
+    first = [(1, "A", "a@x", "active", R1), (2, "B", "b@x", "active", R1)]
+    second = [(1, "A2", "a@x", "active", R2), (2, "B", "b@x", "active", R2)]
+    snapshot_run(spark, _src(spark, first), R1, wh, table=table)
+    # Simulate a run that stopped after adding its closed partition.
+    store = snapshot_store(wh, "snapshots", table)
+    open_v = store.read_buckets([0]).drop(store.BUCKET)
+    partial = snapshot_check(open_v, _src(spark, second), SNAPSHOT_KEY, SNAPSHOT_CHECK_COLS, R2)
+    store.replace_buckets(store.with_bucket(partial.closed_now), [run_code(R2)])
+    snapshot_run(spark, _src(spark, second), R2, wh, table=table)
+    hist = sorted((r.customer_id, r.full_name, r.dbt_valid_from, r.dbt_valid_to)
+                  for r in _history(wh, table).collect())
+    assert hist == [(1, "A", R1, R2), (1, "A2", R2, None), (2, "B", R1, None)]
