@@ -3,7 +3,7 @@
 A run loads the orders landed so far, keeps those strictly later than the stored
 table's latest ``ordered_at`` (the high-water mark), deletes stored rows with the same
 order id and inserts the batch. :func:`incremental_run` performs one such run against
-the published table, replacing it atomically.
+the published table, rewriting only the order-id buckets the batch touches.
 
 Replaying one run per landing time is sequential by nature, but its outcome has a
 closed form that Spark computes in one pass (:func:`build_incremental_replay`): the
@@ -16,14 +16,17 @@ again in a later run. Tests check the closed form against run-by-run replays.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martworks.operators.merge import delete_insert
 from martworks.plans.marts import FCT_ORDERS_COLUMNS, build_fct_orders
 from martworks.plans.orders import staged_landed_orders
 from martworks.plans.staging import stage_from_dir
-from martworks.plans.warehouse import MARTS, Warehouse
+from martworks.plans.warehouse import MARTS, BucketedTable, Warehouse
 from martworks.sources.raw import read_raw
 
 INCREMENTAL_TABLE = "fct_orders_incremental"
@@ -54,39 +57,125 @@ def build_incremental_replay(spark: SparkSession, raw_orders: DataFrame,
     return build_fct_orders(survivors, customers)
 
 
-def incremental_batch(enriched: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows strictly past the stored high-water mark (a scalar subquery)."""
-    mark = stored.agg(F.max("ordered_at")).scalar()
-    return enriched.where(F.col("ordered_at") > mark)
+# Order ids per stored bucket: ids grow with time, so a run touches few buckets.
+DEFAULT_BUCKET_WIDTH = 1_000_000
+
+FCT_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("full_name", T.StringType()),
+    T.StructField("amount_dollars", T.DecimalType(18, 2)),
+    T.StructField("status", T.StringType()),
+    T.StructField("ordered_at", T.TimestampNTZType()),
+])
+
+
+_SPEC_PREFIX = "order_id range "
+
+
+class IncrementalFact:
+    """The incrementally maintained order fact, stored in order-id range buckets.
+
+    A run deletes and inserts only in the buckets its batch touches; an existing
+    table keeps the bucket width it was created with. Its high-water
+    mark is written to a run log before any bucket is switched; a run repeated after
+    an interruption reuses that mark, so buckets already switched cannot raise the
+    mark and hide the rest of the batch. A finished run repeated finds an empty batch.
+    """
+
+    def __init__(self, warehouse: Warehouse, schema: str | None = MARTS,
+                 table: str = INCREMENTAL_TABLE, bucket_width: int = DEFAULT_BUCKET_WIDTH):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.schema = schema
+        self.log_table = f"{table}_runs"
+        probe = BucketedTable(warehouse, schema, table, FCT_SCHEMA, None)
+        stored = probe.stored_spec()
+        if stored and stored.startswith(_SPEC_PREFIX):
+            bucket_width = int(stored[len(_SPEC_PREFIX):])
+        self.bucket_width = bucket_width
+
+        def bucket():
+            return F.coalesce(F.floor(F.col("order_id") / F.lit(bucket_width)),
+                              F.lit(-1)).cast("bigint")
+        self.store = BucketedTable(warehouse, schema, table, FCT_SCHEMA, bucket,
+                                   key_columns=["order_id"],
+                                   spec=f"{_SPEC_PREFIX}{bucket_width}")
+
+    def rows(self) -> DataFrame:
+        return self.store.read().select(*FCT_ORDERS_COLUMNS)
+
+    def replace_all(self, df: DataFrame) -> DataFrame:
+        """Make ``df`` the whole table (a full refresh); the run log starts over."""
+        self.store.drop()
+        if self.warehouse.exists(self.schema, self.log_table):
+            self.spark.sql(f"DROP TABLE {self.warehouse.qualified(self.schema, self.log_table)}")
+        rows = self.store.with_bucket(df.select(*FCT_ORDERS_COLUMNS))
+        self.store.replace_buckets(rows, self.store.touched(rows))
+        return self.rows()
+
+    def _last_run(self):
+        if not self.warehouse.exists(self.schema, self.log_table):
+            return None
+        return (self.warehouse.table(self.schema, self.log_table)
+                .orderBy(F.col("seq").desc()).first())
+
+    def _log(self, run_key: str, mark, state: str) -> None:
+        last = self._last_run()
+        seq = 0 if last is None else last.seq + 1
+        entry = self.spark.createDataFrame(
+            [(seq, run_key, mark, state)],
+            "seq bigint, run_key string, mark timestamp_ntz, state string")
+        if last is not None:
+            entry = self.warehouse.table(self.schema, self.log_table).unionByName(entry)
+        self.warehouse.write_table(self.schema, self.log_table, entry)
+
+    def run(self, enriched: DataFrame, run_key: str) -> DataFrame:
+        """Apply one run of enriched orders (all orders landed so far)."""
+        stored = self.rows()
+        if stored.isEmpty():
+            return self.replace_all(enriched)
+        last = self._last_run()
+        if last is not None and last.state == "started":
+            mark = last.mark
+        else:
+            mark = stored.agg(F.max("ordered_at")).first()[0]
+        self._log(run_key, mark, "started")
+        if mark is not None:
+            batch = self.store.with_bucket(
+                enriched.where(F.col("ordered_at") > F.lit(mark).cast("timestamp_ntz"))
+                .select(*FCT_ORDERS_COLUMNS)).persist()
+            try:
+                touched = self.store.touched(batch)
+                if touched:
+                    current = self.store.read_buckets(touched)
+                    merged = delete_insert(current, batch, "order_id")
+                    self.store.replace_buckets(merged, touched)
+            finally:
+                batch.unpersist()
+        self._log(run_key, mark, "done")
+        return self.rows()
 
 
 def incremental_run(spark: SparkSession, staged_orders: DataFrame, customers: DataFrame,
                     warehouse: Warehouse | None = None, schema: str | None = MARTS,
-                    table: str = INCREMENTAL_TABLE) -> DataFrame:
+                    table: str = INCREMENTAL_TABLE, run_key: str | None = None) -> DataFrame:
     """One incremental run against the published table.
 
-    A missing or empty table becomes the full enriched result. Otherwise the batch
-    past the mark replaces stored rows with the same order id; the new state is
-    written to a fresh version and the table repointed in one step, so a failed run
-    leaves the previous table in force and a repeated run finds an empty batch.
+    A missing or empty table becomes the full enriched result. Otherwise the orders
+    strictly past the stored high-water mark replace stored rows with the same order
+    id (delete, then insert every batch row); see :class:`IncrementalFact`.
     """
-    wh = warehouse or Warehouse(spark)
+    fact = IncrementalFact(warehouse or Warehouse(spark), schema, table)
     enriched = build_fct_orders(staged_orders, customers)
-    if not wh.exists(schema, table) or wh.table(schema, table).isEmpty():
-        return wh.write_table(schema, table, enriched)
-    stored = wh.table(schema, table)
-    batch = incremental_batch(enriched, stored)
-    if batch.isEmpty():
-        return stored
-    return wh.write_table(schema, table, delete_insert(stored, batch, "order_id")
-                          .select(*FCT_ORDERS_COLUMNS))
+    return fact.run(enriched, run_key or dt.datetime.now().isoformat())
 
 
 def fct_orders_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Replay the incremental load over every landing time and publish the result."""
     built = build_incremental_replay(spark, read_raw(spark, raw_dir, "raw_orders"),
                                      stage_from_dir(spark, raw_dir, "stg_customers"))
-    return Warehouse(spark).write_table(MARTS, INCREMENTAL_TABLE, built)
+    return IncrementalFact(Warehouse(spark)).replace_all(built)
 
 
 def build_drift_report(full: DataFrame, incremental: DataFrame) -> DataFrame:

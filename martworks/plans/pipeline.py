@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.operators.filters import exists
-from martworks.plans.incremental import INCREMENTAL_TABLE
+from martworks.plans.incremental import INCREMENTAL_TABLE, IncrementalFact
 from martworks.plans.marts import build_dim_customers, build_fct_orders
 from martworks.plans.profile import SCD2_TABLE, build_profile_scd2
 from martworks.plans.quality import (
@@ -43,7 +43,7 @@ def build_marts(warehouse: Warehouse, staged: dict[str, DataFrame],
         "dim_customers": warehouse.write_table(marts_schema, "dim_customers",
                                                build_dim_customers(customers, orders)),
         # A full refresh of the incremental fact equals the full fact: copy its files.
-        INCREMENTAL_TABLE: warehouse.write_table(marts_schema, INCREMENTAL_TABLE, written_fct),
+        INCREMENTAL_TABLE: IncrementalFact(warehouse, marts_schema).replace_all(written_fct),
         SCD2_TABLE: warehouse.write_table(
             marts_schema, SCD2_TABLE, build_profile_scd2(staged["stg_customer_profile_history"]),
             sort_within=["customer_id", "dbt_valid_from"]),

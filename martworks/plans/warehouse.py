@@ -160,9 +160,10 @@ class BucketedTable:
     BUCKET = "key_bucket"
 
     def __init__(self, warehouse: Warehouse, custom_schema: str | None, name: str,
-                 schema, bucket_of, key_columns: Sequence[str] = ()):
+                 schema, bucket_of, key_columns: Sequence[str] = (), spec: str = ""):
         self.warehouse = warehouse
         self.key_columns = list(key_columns)
+        self.spec = spec
         self.spark = warehouse.spark
         self.namespace = warehouse.namespace(custom_schema)
         self.name = name
@@ -171,13 +172,29 @@ class BucketedTable:
         self.qualified = f"`{self.namespace}`.`{name}`"
         self.root = f"{warehouse.location(self.namespace)}/{name}"
 
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.qualified.replace("`", ""))
+
+    def stored_spec(self) -> str | None:
+        """The bucketing rule recorded with the table (None when there is no table)."""
+        if not self.exists():
+            return None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified}").collect()
+        return {r[0]: r[1] for r in rows}.get("bucket_spec", "")
+
     def create_if_missing(self) -> None:
-        if self.spark.catalog.tableExists(self.qualified.replace("`", "")):
+        """Create the table, recording its bucketing rule; an existing table must have
+        been bucketed by the same rule, or rows would land in the wrong buckets."""
+        stored = self.stored_spec()
+        if stored is not None:
+            if stored != self.spec:
+                raise ValueError(f"{self.qualified} is bucketed by {stored!r}, not {self.spec!r}")
             return
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
         self.spark.sql(f"CREATE TABLE {self.qualified} ({ddl}, `{self.BUCKET}` bigint) "
                        f"USING parquet PARTITIONED BY (`{self.BUCKET}`) "
-                       f"LOCATION '{self.root}/base'")
+                       f"LOCATION '{self.root}/base' "
+                       f"TBLPROPERTIES ('bucket_spec' = '{self.spec}')")
 
     def read(self) -> DataFrame:
         self.create_if_missing()
@@ -192,7 +209,7 @@ class BucketedTable:
 
     def drop(self) -> None:
         """Remove the catalog entry (files stay where they are)."""
-        if self.spark.catalog.tableExists(self.qualified.replace("`", "")):
+        if self.exists():
             self.spark.sql(f"DROP TABLE {self.qualified}")
 
     def read_buckets(self, buckets: list[int]) -> DataFrame:

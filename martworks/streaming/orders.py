@@ -62,11 +62,13 @@ def order_stream_tables(warehouse: Warehouse, name: str = "fct_orders_stream",
                         bucket_width: int = DEFAULT_ORDER_BUCKET_WIDTH,
                         custom_schema: str | None = MARTS) -> OrderStreamTables:
     def bucket():
-        return F.floor(F.col("order_id") / F.lit(bucket_width))
+        return F.coalesce(F.floor(F.col("order_id") / F.lit(bucket_width)),
+                          F.lit(-1)).cast("bigint")
+    spec = f"order_id range {bucket_width}"
     facts = BucketedTable(warehouse, custom_schema, name, ORDER_STORE_SCHEMA, bucket,
-                          key_columns=["order_id"])
+                          key_columns=["order_id"], spec=spec)
     counts = BucketedTable(warehouse, custom_schema, f"{name}_status_counts",
-                           STATUS_COUNT_SCHEMA, bucket, key_columns=["status"])
+                           STATUS_COUNT_SCHEMA, bucket, key_columns=["status"], spec=spec)
     return OrderStreamTables(facts, counts)
 
 

@@ -11,7 +11,11 @@ import uuid
 from pyspark.sql import functions as F
 
 from martworks.operators.merge import delete_insert
-from martworks.plans.incremental import build_incremental_replay, incremental_run
+from martworks.plans.incremental import (
+    IncrementalFact,
+    build_incremental_replay,
+    incremental_run,
+)
 from martworks.plans.warehouse import Warehouse
 from martworks.sources.raw import RAW_SCHEMAS
 from tests.conftest import duck, normalize_rows
@@ -106,11 +110,33 @@ def test_closed_form_equals_run_by_run(spark):
     for run in range(1, 9):
         prefix = raw.where(F.col("loaded_at") <= F.lit(h(100 * run)))
         incremental_run(spark, _staged(prefix), customers, wh, table=table)
-    stepwise = wh.table("marts", table)
+    stepwise = IncrementalFact(wh, "marts", table).rows()
     closed = build_incremental_replay(spark, raw, customers)
     assert normalize_rows(stepwise.collect()) == normalize_rows(closed.collect())
 
 
+def test_interrupted_run_keeps_its_mark(spark):
+    wh = Warehouse(spark)
+    table = _table("resume")
+    fact = IncrementalFact(wh, "marts", table, bucket_width=10)
+    first = _orders(spark, [(1, 1, 100, h(5), h(10)), (12, 1, 100, h(6), h(10))])
+    fact.replace_all(_staged(first).join(_customers(spark).select("customer_id", "full_name"),
+                                         "customer_id", "left"))
+    later = first.unionByName(_orders(spark, [(3, 2, 300, h(7), h(20)),
+                                              (25, 2, 500, h(9), h(20))]))
+    enriched = _staged(later).join(_customers(spark).select("customer_id", "full_name"),
+                                   "customer_id", "left")
+    # Simulate a run that logged its mark and switched only the bucket of order 25.
+    fact._log("r2", h(6), "started")
+    part = fact.store.with_bucket(enriched.where("order_id = 25").select(
+        "order_id", "customer_id", "full_name", "amount_dollars", "status", "ordered_at"))
+    fact.store.replace_buckets(part, [2])
+    out = incremental_run(spark, _staged(later), _customers(spark), wh, table=table,
+                          run_key="r2")
+    assert IncrementalFact(wh, "marts", table).bucket_width == 10
+    assert sorted(r.order_id for r in out.collect()) == [1, 3, 12, 25]
+
+
 def test_closed_form_equals_duckdb_replay(spark, sf0001):
     """Replay every landing run of the sample feed one by one in DuckDB."""
     con = duck(sf0001)
