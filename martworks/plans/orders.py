@@ -266,3 +266,61 @@ def order_high_water_mark(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The latest staged order time: the mark an incremental load compares against."""
     return build_high_water_mark(stage_from_dir(spark, raw_dir, "stg_orders"))
 
+
+
+# -- history and cohorts ---------------------------------------------------------------
+
+# Attributes whose change makes a new order version.
+ORDER_TRACKED = ("status", "amount_dollars", "customer_id", "ordered_at")
+
+
+def build_order_status_history(landed: DataFrame) -> DataFrame:
+    """Versions of each order (status, amount, customer, order time) over its landing
+    deliveries.
+
+    Consecutive deliveries with the same values form one version, valid
+    from the landing time of its first delivery until the next change; the last
+    version is current. Deliveries are ordered by landing time, ties by change hash.
+    """
+    from martworks.operators.history import scd2_from_history
+    versions = scd2_from_history(
+        landed.select("order_id", "customer_id", "status", "amount_dollars", "ordered_at",
+                      "loaded_at"),
+        "order_id", list(ORDER_TRACKED), "loaded_at", close_on="next_change")
+    return versions.select("order_id", "customer_id", "status", "amount_dollars", "ordered_at",
+                           "scd2_change_hash", "dbt_valid_from", "dbt_valid_to", "is_current")
+
+
+def order_status_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Type-2 history of every staged order's status, amount, customer and order time
+    across its landing deliveries."""
+    landed = staged_landed_orders(spark, read_raw(spark, raw_dir, "raw_orders"))
+    return build_order_status_history(landed.where(F.col("loaded_at").isNotNull()))
+
+
+def build_cohort_retention(current: DataFrame) -> DataFrame:
+    """Buyers of each first-purchase month still buying N months later.
+
+    Completed current orders with a customer and a time are reduced to one row per
+    (customer, month) first; a customer's cohort is a window over those few rows.
+    """
+    months = (completed(current, "customer_id", "ordered_at")
+              .select("customer_id",
+                      F.trunc(F.to_date("ordered_at"), "month").alias("order_month"))
+              .distinct())
+    cohort = F.min("order_month").over(Window.partitionBy("customer_id"))
+    active = months.withColumn("cohort_month", cohort)
+    sizes = (active.where(F.col("order_month") == F.col("cohort_month"))
+             .groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size")))
+    counts = (active.groupBy("cohort_month",
+                             F.months_between("order_month", "cohort_month").cast("int")
+                             .alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("buyers")))
+    return (counts.join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "buyers", "cohort_size",
+                    (F.col("buyers") / F.col("cohort_size")).alias("retention")))
+
+
+def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each first-purchase month's buyers who buy again in each later month."""
+    return build_cohort_retention(current_orders(spark, raw_dir))
