@@ -19,7 +19,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.expressions import change_hash, validity_end
@@ -123,10 +123,12 @@ def snapshot_check(history: DataFrame | None, source: DataFrame, unique_key: str
     """
     run_lit = F.lit(run_at).cast("timestamp_ntz")
     data_cols = [c for c in source.columns]
-    counted = source.withColumn(
-        "_snap_n", F.count(F.lit(1)).over(_key_window(unique_key)))
-    skipped = counted.where(F.col("_snap_n") > 1).select(unique_key).distinct()
-    single = counted.where(F.col("_snap_n") == 1).drop("_snap_n")
+    # Key counts are a partial aggregate, so a key repeated very often is combined on
+    # the map side; the semi join keeps the rows of keys seen once.
+    per_key = source.groupBy(unique_key).agg(F.count(F.lit(1)).alias("_snap_n"))
+    skipped = per_key.where(F.col("_snap_n") > 1).select(unique_key)
+    single = source.join(per_key.where(F.col("_snap_n") == 1).select(unique_key),
+                         unique_key, "left_semi")
     new_rows_cols = [*data_cols, snapshot_id(unique_key, run_at).alias("dbt_scd_id"),
                      run_lit.alias("dbt_valid_from"),
                      F.lit(None).cast("timestamp_ntz").alias("dbt_valid_to")]
@@ -176,10 +178,6 @@ def snapshot_check(history: DataFrame | None, source: DataFrame, unique_key: str
     return SnapshotResult(new_history, open_after, closed_now, skipped, summary)
 
 
-def _key_window(key: str) -> Window:
-    return Window.partitionBy(key)
-
-
 def _summary(events: DataFrame, run_lit: Column) -> DataFrame:
     """One row of key counts per state, from one row per counted key."""
     state = F.col("_snap_state")

@@ -1,14 +1,21 @@
 """Keyed merges: delete+insert upserts and latest-version selection.
 
-Both shuffle once on the key. Neither collects anything to the driver.
+Each shuffles once on the key. None collects anything to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from martworks.functions.expressions import micros_between
+
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def delete_insert(target: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
@@ -43,3 +50,44 @@ def max_mark(df: DataFrame, column: str) -> Column:
     value is pushed into the scan of the other side.
     """
     return df.agg(F.max(column)).scalar()
+
+
+def _descending(col: Column, dtype) -> Column:
+    """A value that orders like ``col`` reversed (numbers and times only)."""
+    if isinstance(dtype, T.TimestampNTZType):
+        return -micros_between(F.lit(EPOCH).cast("timestamp_ntz"), col)
+    if isinstance(dtype, T.TimestampType):
+        return -F.unix_micros(col)
+    if isinstance(dtype, T.DateType):
+        return -F.datediff(col, F.lit(EPOCH.date()))
+    if isinstance(dtype, T.NumericType):
+        return -col
+    raise TypeError(f"cannot order {dtype.simpleString()} descending in an aggregate key")
+
+
+def pick_per_key(df: DataFrame, key: str | Sequence[str],
+                 order: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per key: the row that sorts first under ``order``.
+
+    ``order`` lists ``(column, "asc" | "desc")``; NULL counts as the lowest value, so
+    it wins an ascending column and loses a descending one. This is one aggregate
+    (``min_by`` over a key that encodes the order), so rows are combined on the map
+    side: a key with very many rows, or many exact copies, never reaches one task as
+    raw rows. Rows that tie on every order column must be interchangeable.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    parts = []
+    for i, (name, direction) in enumerate(order):
+        col = F.col(name)
+        if direction == "asc":
+            parts += [col.isNotNull().alias(f"p{i}"), col.alias(f"v{i}")]
+        elif direction == "desc":
+            parts += [col.isNull().alias(f"p{i}"),
+                      _descending(col, df.schema[name].dataType).alias(f"v{i}")]
+        else:
+            raise ValueError("direction must be 'asc' or 'desc'")
+    values = [c for c in df.columns if c not in keys]
+    picked = (df.groupBy(*keys)
+              .agg(F.min_by(F.struct(*values), F.struct(*parts)).alias("_pick")))
+    return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in values]).select(
+        *df.columns)

@@ -41,19 +41,18 @@ def build_incremental_replay(spark: SparkSession, raw_orders: DataFrame,
     """
     landed = staged_landed_orders(spark, raw_orders).where(F.col("loaded_at").isNotNull())
     runs = landed.groupBy("loaded_at").agg(F.max("ordered_at").alias("run_max"))
+    # One row per landing run: the running maximum is a small single-task window.
     earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = runs.select("loaded_at",
-                        F.max("run_max").over(earlier).alias("mark"),
-                        F.min("loaded_at").over(Window.orderBy("loaded_at").rowsBetween(
-                            Window.unboundedPreceding, Window.unboundedFollowing))
-                        .alias("first_run"))
+    marks = runs.select("loaded_at", F.max("run_max").over(earlier).alias("mark"),
+                        runs.agg(F.min("loaded_at")).scalar().alias("first_run"))
     entering = (landed.join(marks, "loaded_at", "inner")
                 .where((F.col("loaded_at") == F.col("first_run"))
                        | (F.col("ordered_at") > F.col("mark")))
                 .drop("mark", "first_run"))
-    last_entry = F.max("loaded_at").over(Window.partitionBy("order_id"))
-    survivors = (entering.withColumn("_last_entry", last_entry)
-                 .where(F.col("loaded_at") == F.col("_last_entry")))
+    # Rows of an order's last entering run survive. The last run per order is a
+    # partial aggregate, and the semi join lets adaptive execution split a hot order.
+    last_entry = entering.groupBy("order_id").agg(F.max("loaded_at").alias("loaded_at"))
+    survivors = entering.join(last_entry, ["order_id", "loaded_at"], "left_semi")
     return build_fct_orders(survivors, customers)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.expressions import micros_between
-from martworks.operators.merge import latest_per_key
+from martworks.operators.merge import pick_per_key
 from martworks.plans.staging import orders_staging_sql, stage_from_dir
 from martworks.sources.raw import read_raw
 
@@ -21,15 +21,8 @@ MONEY_SUM = "decimal(28,2)"
 
 # Which version of an order wins: latest landing, then later order time, larger
 # amount, then smaller status, customer and product; NULL is lowest throughout.
-def version_order() -> list[Column]:
-    return [
-        F.col("loaded_at").desc_nulls_last(),
-        F.col("ordered_at").desc_nulls_last(),
-        F.col("amount_dollars").desc_nulls_last(),
-        F.col("status").asc_nulls_first(),
-        F.col("customer_id").asc_nulls_first(),
-        F.col("product_id").asc_nulls_first(),
-    ]
+VERSION_ORDER = [("loaded_at", "desc"), ("ordered_at", "desc"), ("amount_dollars", "desc"),
+                 ("status", "asc"), ("customer_id", "asc"), ("product_id", "asc")]
 
 CURRENT_ORDER_COLUMNS = ["order_id", "customer_id", "full_name", "amount_dollars", "status",
                          "ordered_at"]
@@ -60,8 +53,8 @@ def customer_names(customers: DataFrame) -> DataFrame:
 
 
 def latest_order_versions(landed: DataFrame) -> DataFrame:
-    """One row per order_id: its winning version under :func:`version_order`."""
-    return latest_per_key(landed, "order_id", version_order())
+    """One row per order_id: its winning version under :data:`VERSION_ORDER`."""
+    return pick_per_key(landed, "order_id", VERSION_ORDER)
 
 
 def attach_names(orders: DataFrame, names: DataFrame) -> DataFrame:

@@ -171,3 +171,21 @@ def test_closed_form_equals_duckdb_replay(spark, sf0001):
         "full_name", F.concat("first_name", F.lit(" "), "last_name"))
     got = build_incremental_replay(spark, raw, customers)
     assert normalize_rows(got.collect()) == normalize_rows(want)
+
+
+def test_pick_per_key_matches_a_window(spark, odd_dir):
+    from pyspark.sql import Window
+
+    from martworks.operators.merge import pick_per_key
+    from martworks.plans.orders import VERSION_ORDER, staged_landed_orders
+    from martworks.sources.raw import read_raw
+    landed = staged_landed_orders(spark, read_raw(spark, odd_dir, "raw_orders"))
+    # Many exact copies of one order must not change the pick.
+    copies = landed.orderBy("order_id", "loaded_at").limit(50)
+    landed = landed.unionByName(copies).unionByName(copies)
+    order = [F.col(c).desc_nulls_last() if d == "desc" else F.col(c).asc_nulls_first()
+             for c, d in VERSION_ORDER]
+    by_window = (landed.withColumn("_r", F.row_number().over(
+        Window.partitionBy("order_id").orderBy(*order))).where("_r = 1").drop("_r"))
+    got = pick_per_key(landed, "order_id", VERSION_ORDER)
+    assert normalize_rows(got.collect()) == normalize_rows(by_window.collect())
