@@ -51,12 +51,20 @@ def scd2_from_history(source: DataFrame, business_key: str | Sequence[str],
     prev_hash = f"previous_{change_hash_column}"
     next_from = f"next_{valid_from_column}"
     split = day_number(effective_from_column) if split_hot_keys else None
-    hashed = source.withColumn(change_hash_column, change_hash(list(tracked_columns)))
+    # Exact copies tie on every ordering column; they are collapsed first (a partial
+    # aggregate, combined on the map side) and their number kept.
+    copies = "_scd2_copies"
+    collapsed = source.groupBy(*source_columns).agg(F.count(F.lit(1)).alias(copies))
+    hashed = collapsed.withColumn(change_hash_column, change_hash(list(tracked_columns)))
     order = [effective_from_column, change_hash_column]
 
     if close_on == "next_row":
         linked = with_neighbors(hashed, keys, order, lag={prev_hash: change_hash_column},
                                 lead={next_from: effective_from_column}, split=split)
+        # The first of several copies is followed by its own copy.
+        linked = linked.withColumn(next_from, F.when(F.col(copies) > 1,
+                                                     F.col(effective_from_column))
+                                   .otherwise(F.col(next_from)))
         kept = linked.where(F.col(prev_hash).isNull()
                             | (F.col(prev_hash) != F.col(change_hash_column)))
         return kept.select(
@@ -68,7 +76,8 @@ def scd2_from_history(source: DataFrame, business_key: str | Sequence[str],
     changes = with_neighbors(hashed, keys, order, lag={prev_hash: change_hash_column},
                              split=split)
     starts = changes.where(F.col(prev_hash).isNull()
-                           | (F.col(prev_hash) != F.col(change_hash_column))).drop(prev_hash)
+                           | (F.col(prev_hash) != F.col(change_hash_column))).drop(prev_hash,
+                                                                                 copies)
     linked = with_neighbors(starts, keys, order, lead={next_from: effective_from_column},
                             split=split)
     return linked.select(

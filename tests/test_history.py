@@ -122,3 +122,20 @@ def test_as_of_join_matches_brute_force(spark):
                  if k is not None and ts is not None and vk == k and s <= ts < e]
         want.append((i, match[0] if match else None))
     assert got == sorted(want)
+
+
+def test_exact_copies(spark):
+    rows = [(1, "A", "e", "s", t(1))] * 3 + [(1, "B", "e", "s", t(3))]
+    # Under the next-row rule a copy closes the version at its own time.
+    assert versions(spark, rows, "next_row") == [
+        (1, "A", t(1), t(1), False), (1, "B", t(3), OPEN_END, True)]
+    assert versions(spark, rows, "next_change") == [
+        (1, "A", t(1), t(3), False), (1, "B", t(3), OPEN_END, True)]
+
+
+def test_as_of_join_keeps_repeated_left_rows(spark):
+    left = spark.createDataFrame([(1, t(5))] * 4 + [(2, t(5))], "k bigint, ts timestamp_ntz")
+    right = spark.createDataFrame([(1, "v", t(1))], "k bigint, name string, at timestamp_ntz")
+    got = sorted((r.k, r.v_name) for r in as_of_join(left, right, "k", "ts", "at", ["name"],
+                                                     prefix="v_").collect())
+    assert got == [(1, "v")] * 4 + [(2, None)]
