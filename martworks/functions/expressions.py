@@ -72,7 +72,7 @@ def change_hash(columns: list[str], null_marker: str = NULL_MARKER,
 
 def validity_end(next_start: ColumnOrName) -> Column:
     """End of a version: the next version's start, or the far-future sentinel."""
-    return F.coalesce(_col(next_start), F.lit(OPEN_END).cast("timestamp_ntz"))
+    return F.coalesce(_col(next_start), ntz_literal(OPEN_END))
 
 
 def cents_to_dollars_sql(column: str, precision: int = 2) -> str:
@@ -97,3 +97,15 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
             + F.extract(F.lit("HOUR"), iv).cast("bigint") * F.lit(3_600_000_000)
             + F.extract(F.lit("MINUTE"), iv).cast("bigint") * F.lit(60_000_000)
             + (F.extract(F.lit("SECOND"), iv) * F.lit(1_000_000)).cast("bigint"))
+
+
+def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
+    """A zoneless timestamp literal built from its text, so that neither the Python
+    process's nor the session's time zone can shift it."""
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = value
+    return F.lit(text).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.expressions import micros_between
+from martworks.functions.expressions import micros_between, ntz_literal
 
 
 def not_null_violations(df: DataFrame, column: str) -> DataFrame:
@@ -62,7 +62,7 @@ def freshness(df: DataFrame, rule: Freshness, as_of: dt.datetime) -> DataFrame:
     The age equal to a threshold does not exceed it; a source without any time is
     ``error``.
     """
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = ntz_literal(as_of)
     newest = df.agg(F.max(rule.column).alias("max_loaded_at"))
     age = micros_between("max_loaded_at", as_of_lit)
     age_seconds = (age / F.lit(1_000_000)).cast("bigint")

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.expressions import change_hash, validity_end
+from martworks.functions.expressions import change_hash, ntz_literal, validity_end
 from martworks.operators.neighbors import day_number, with_neighbors
 
 
@@ -130,7 +130,7 @@ def snapshot_check(history: DataFrame | None, source: DataFrame, unique_key: str
 
     ``history`` is None on the first run. One join on the key, no other shuffle.
     """
-    run_lit = F.lit(run_at).cast("timestamp_ntz")
+    run_lit = ntz_literal(run_at)
     data_cols = [c for c in source.columns]
     # Key counts are a partial aggregate, so a key repeated very often is combined on
     # the map side; the semi join keeps the rows of keys seen once.

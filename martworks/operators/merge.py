@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martworks.functions.expressions import micros_between
+from martworks.functions.expressions import micros_between, ntz_literal
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -55,7 +55,7 @@ def max_mark(df: DataFrame, column: str) -> Column:
 def _descending(col: Column, dtype) -> Column:
     """A value that orders like ``col`` reversed (numbers and times only)."""
     if isinstance(dtype, T.TimestampNTZType):
-        return -micros_between(F.lit(EPOCH).cast("timestamp_ntz"), col)
+        return -micros_between(ntz_literal(EPOCH), col)
     if isinstance(dtype, T.TimestampType):
         return -F.unix_micros(col)
     if isinstance(dtype, T.DateType):

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martworks.functions.expressions import ntz_literal
 from martworks.operators.merge import delete_insert
 from martworks.plans.marts import FCT_ORDERS_COLUMNS, build_fct_orders
 from martworks.plans.orders import staged_landed_orders
@@ -142,7 +143,7 @@ class IncrementalFact:
         self._log(run_key, mark, "started")
         if mark is not None:
             batch = self.store.with_bucket(
-                enriched.where(F.col("ordered_at") > F.lit(mark).cast("timestamp_ntz"))
+                enriched.where(F.col("ordered_at") > ntz_literal(mark))
                 .select(*FCT_ORDERS_COLUMNS)).persist()
             try:
                 touched = self.store.touched(batch)
@@ -206,7 +207,7 @@ def upsert_delete_insert(spark: SparkSession, raw_dir: str,
     """Keyed merge of the orders landed from ``split_at`` onward into those landed
     before it, published as the new target table."""
     landed = staged_landed_orders(spark, read_raw(spark, raw_dir, "raw_orders"))
-    cut = F.lit(split_at).cast("timestamp_ntz")
+    cut = ntz_literal(split_at)
     cols = ["order_id", "customer_id", "product_id", "amount_dollars", "status", "ordered_at"]
     target = landed.where(F.col("loaded_at") < cut).select(*cols)
     batch = landed.where(F.col("loaded_at") >= cut).select(*cols)

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.functions.expressions import ntz_literal
 from martworks.operators.asof import as_of_join
 from martworks.operators.history import scd2_from_history, version_at
 from martworks.operators.neighbors import day_number, with_neighbors
@@ -56,7 +57,7 @@ def scd2_collapsed_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_profile_as_of(versions: DataFrame, at: dt.datetime) -> DataFrame:
-    at_lit = F.lit(at).cast("timestamp_ntz")
+    at_lit = ntz_literal(at)
     return (versions.where(version_at(versions, at_lit))
             .select(PROFILE_KEY, *PROFILE_TRACKED, "dbt_valid_from"))
 

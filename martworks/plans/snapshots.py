@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martworks.functions.expressions import ntz_literal
 from martworks.operators.history import snapshot_check
 from martworks.plans.staging import stage_from_dir
 from martworks.plans.warehouse import SNAPSHOTS, BucketedTable, Warehouse
@@ -87,7 +88,7 @@ def snapshot_run(spark: SparkSession, source: DataFrame, run_at: dt.datetime,
     # only leave versions visible twice (repaired by repeating the run), never lost.
     store.replace_buckets(changes, [run_code(run_at), OPEN_PARTITION])
     return wh.table(schema, f"{table}_runs").where(
-        F.col("snapshot_at") == F.lit(run_at).cast("timestamp_ntz"))
+        F.col("snapshot_at") == ntz_literal(run_at))
 
 
 def _record_run(wh: Warehouse, schema, table, result, run_at) -> None:
@@ -95,12 +96,12 @@ def _record_run(wh: Warehouse, schema, table, result, run_at) -> None:
     runs = result.summary
     if wh.exists(schema, log_table):
         previous = wh.table(schema, log_table).where(
-            F.col("snapshot_at") != F.lit(run_at).cast("timestamp_ntz"))
+            F.col("snapshot_at") != ntz_literal(run_at))
         runs = previous.unionByName(runs)
     wh.write_table(schema, log_table, runs)
     wh.write_table(schema, f"{table}_skipped",
                    result.skipped.withColumn("snapshot_at",
-                                             F.lit(run_at).cast("timestamp_ntz")))
+                                             ntz_literal(run_at)))
 
 
 def replay_snapshots(spark: SparkSession, extracts: DataFrame,
@@ -121,8 +122,7 @@ def replay_snapshots(spark: SparkSession, extracts: DataFrame,
     for run_at in times:
         if run_at is None:
             continue
-        snapshot_run(spark, extracts.where(F.col("snapshot_at") == F.lit(run_at)
-                                           .cast("timestamp_ntz")),
+        snapshot_run(spark, extracts.where(F.col("snapshot_at") == ntz_literal(run_at)),
                      run_at, wh, schema, table)
     return wh
 
