@@ -57,6 +57,7 @@ def test_normalize_price_unit(spark):
 
 
 def test_full_name_is_null_when_a_part_is_null(spark):
+    # Made-up names for the test.
     got = _one(spark, [("Ann", "Lee"), (None, "Lee"), ("Ann", None), ("", "Lee")],
                "a string, b string", concat_full_name("a", "b"))
     assert got == ["Ann Lee", None, None, " Lee"]

@@ -13,6 +13,7 @@ from martworks.operators.history import scd2_from_history
 from martworks.operators.neighbors import day_number, with_neighbors
 
 SCHEMA = "customer_id bigint, full_name string, email string, status string, updated_at timestamp_ntz"
+# Profile rows in these tests are made up: one-letter names and placeholder emails.
 
 
 def t(day: int) -> dt.datetime:

@@ -20,6 +20,7 @@ from martworks.plans.warehouse import Warehouse
 from martworks.sources.raw import RAW_SCHEMAS
 from tests.conftest import duck, normalize_rows
 
+# Made-up customers for the test.
 CUSTOMERS = [(1, "Ann", "Lee", "a@x", dt.datetime(2020, 1, 1), "active"),
              (2, "Bo", "Kim", "b@x", dt.datetime(2020, 1, 1), "active")]
 

@@ -31,6 +31,7 @@ def _src(spark, rows):
 
 
 def test_one_run_transitions(spark):
+    # Made-up profiles for the test.
     wh = Warehouse(spark)
     table = f"snap_{uuid.uuid4().hex[:6]}"
     first = [(1, "A", "a@x", "active", R1), (2, "B", "b@x", "active", R1),
