@@ -68,8 +68,10 @@ def test_top_customers_is_a_top_k(spark, sf0001):
     assert "TakeOrderedAndProject" in plan(orders.top_customers_by_spend(spark, sf0001))
 
 
-def test_profile_history_scans_and_joins_once(plans):
-    for name in ("dim_customer_profile_scd2",):
+def test_per_key_windows_read_their_window_output_once(plans):
+    # The window output is materialised once; the edge summary and the join back both
+    # read it, so the change log is not scanned again and nothing is unioned.
+    for name in ("dim_customer_profile_scd2", "scd2_collapsed_history", "order_profile_as_of"):
         tree = plans[name].split("\n\n")[0]
-        assert tree.count("Scan parquet") == 2, name   # the window and the edge summary
-        assert "Union" not in tree, name
+        assert "Scan parquet" not in tree, name
+        assert "Union" not in tree or name == "order_profile_as_of", name
