@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.expressions import change_hash, ntz_literal, validity_end
+from martworks.operators.lineage import materialize
 from martworks.operators.neighbors import day_number, with_neighbors
 
 
@@ -164,7 +165,8 @@ def snapshot_check(history: DataFrame | None, source: DataFrame, unique_key: str
              .when(~F.col("_snap_has_s"), F.lit("absent"))
              .when(same, F.lit("unchanged"))
              .otherwise(F.lit("changed")))
-    joined = joined.withColumn("_snap_state", state)
+    # Feeds the kept, closed and inserted versions and the counts: written once.
+    joined = materialize(joined.withColumn("_snap_state", state))
     kept_open = joined.where(F.col("_snap_state").isin("absent", "unchanged")).select(
         *[F.col(f"o.{c}").alias(c) for c in hist_cols])
     closed_now = joined.where(F.col("_snap_state") == "changed").select(

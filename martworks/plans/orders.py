@@ -303,13 +303,14 @@ def build_cohort_retention(current: DataFrame) -> DataFrame:
               .distinct())
     cohort = F.min("order_month").over(Window.partitionBy("customer_id"))
     active = months.withColumn("cohort_month", cohort)
-    sizes = (active.where(F.col("order_month") == F.col("cohort_month"))
-             .groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size")))
     counts = (active.groupBy("cohort_month",
                              F.months_between("order_month", "cohort_month").cast("int")
                              .alias("months_since"))
               .agg(F.count(F.lit(1)).alias("buyers")))
-    return (counts.join(sizes, "cohort_month")
+    # Every member buys in the cohort month itself, so month 0 is the cohort's size.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(
+        Window.partitionBy("cohort_month"))
+    return (counts.withColumn("cohort_size", size)
             .select("cohort_month", "months_since", "buyers", "cohort_size",
                     (F.col("buyers") / F.col("cohort_size")).alias("retention")))
 
