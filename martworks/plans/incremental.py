@@ -99,7 +99,6 @@ class IncrementalFact:
             return F.coalesce(F.floor(F.col("order_id") / F.lit(bucket_width)),
                               F.lit(-1)).cast("bigint")
         self.store = BucketedTable(warehouse, schema, table, FCT_SCHEMA, bucket,
-                                   key_columns=["order_id"],
                                    spec=f"{_SPEC_PREFIX}{bucket_width}")
 
     def rows(self) -> DataFrame:
@@ -110,8 +109,7 @@ class IncrementalFact:
         self.store.drop()
         if self.warehouse.exists(self.schema, self.log_table):
             self.spark.sql(f"DROP TABLE {self.warehouse.qualified(self.schema, self.log_table)}")
-        rows = self.store.with_bucket(df.select(*FCT_ORDERS_COLUMNS))
-        self.store.replace_buckets(rows, self.store.touched(rows))
+        self.store.replace_buckets(self.store.with_bucket(df.select(*FCT_ORDERS_COLUMNS)), None)
         return self.rows()
 
     def _last_run(self):

@@ -54,8 +54,7 @@ def snapshot_store(warehouse: Warehouse, schema: str | None = SNAPSHOTS,
     def closing_run():
         closed = F.date_format(F.col("dbt_valid_to"), "yyyyMMddHHmmss").cast("bigint")
         return F.coalesce(closed, F.lit(OPEN_PARTITION).cast("bigint"))
-    return BucketedTable(warehouse, schema, table, SNAPSHOT_SCHEMA, closing_run,
-                         key_columns=[SNAPSHOT_KEY], spec="closing run")
+    return BucketedTable(warehouse, schema, table, SNAPSHOT_SCHEMA, closing_run, spec="closing run")
 
 
 def snapshot_history(store: BucketedTable) -> DataFrame:

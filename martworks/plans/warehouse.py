@@ -160,9 +160,8 @@ class BucketedTable:
     BUCKET = "key_bucket"
 
     def __init__(self, warehouse: Warehouse, custom_schema: str | None, name: str,
-                 schema, bucket_of, key_columns: Sequence[str] = (), spec: str = ""):
+                 schema, bucket_of, spec: str = ""):
         self.warehouse = warehouse
-        self.key_columns = list(key_columns)
         self.spec = spec
         self.spark = warehouse.spark
         self.namespace = warehouse.namespace(custom_schema)
@@ -216,18 +215,21 @@ class BucketedTable:
         """Stored rows of the given buckets; partition pruning skips the rest."""
         return self.read().where(F.col(self.BUCKET).isin(*buckets))
 
-    def replace_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
+    def replace_buckets(self, rows: DataFrame, buckets: list[int] | None) -> None:
         """Make ``rows`` (with the bucket column) the whole content of ``buckets``,
-        switching partitions in the order given."""
+        switching partitions in the order given; ``None`` means every bucket the rows
+        fill (for a table being filled from scratch)."""
         self.create_if_missing()
         existing = {p for p in self._partitions()}
         path = f"{self.root}/v-{uuid.uuid4().hex}"
-        # Range-partitioned on (bucket, key): each task covers a contiguous key range,
-        # so a large bucket is written by several tasks and files stay few.
+        # Rebalanced on the bucket: adaptive execution splits a large bucket over
+        # several tasks and merges small ones, so files stay few and evenly sized.
         (rows.select(*[f.name for f in self.schema.fields], self.BUCKET)
-         .repartitionByRange(self.BUCKET, *self.key_columns)
+         .hint("rebalance", self.BUCKET)
          .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(path))
         written = self._written_buckets(path)
+        if buckets is None:
+            buckets = sorted(written | existing)
         # Buckets are switched in the order given, so callers decide which change a
         # reader may see first.
         for bucket in buckets:

@@ -65,10 +65,9 @@ def order_stream_tables(warehouse: Warehouse, name: str = "fct_orders_stream",
         return F.coalesce(F.floor(F.col("order_id") / F.lit(bucket_width)),
                           F.lit(-1)).cast("bigint")
     spec = f"order_id range {bucket_width}"
-    facts = BucketedTable(warehouse, custom_schema, name, ORDER_STORE_SCHEMA, bucket,
-                          key_columns=["order_id"], spec=spec)
+    facts = BucketedTable(warehouse, custom_schema, name, ORDER_STORE_SCHEMA, bucket, spec=spec)
     counts = BucketedTable(warehouse, custom_schema, f"{name}_status_counts",
-                           STATUS_COUNT_SCHEMA, bucket, key_columns=["status"], spec=spec)
+                           STATUS_COUNT_SCHEMA, bucket, spec=spec)
     return OrderStreamTables(facts, counts)
 
 

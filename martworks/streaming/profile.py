@@ -55,10 +55,8 @@ def profile_stream_tables(warehouse: Warehouse, name: str = "customer_profile_hi
     def bucket():
         return F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
     spec = f"customer_id hash {buckets}"
-    log = BucketedTable(warehouse, custom_schema, f"{name}_log", PROFILE_LOG_SCHEMA, bucket,
-                        key_columns=["customer_id", "updated_at"], spec=spec)
-    history = BucketedTable(warehouse, custom_schema, name, PROFILE_HISTORY_SCHEMA, bucket,
-                            key_columns=["customer_id", "dbt_valid_from"], spec=spec)
+    log = BucketedTable(warehouse, custom_schema, f"{name}_log", PROFILE_LOG_SCHEMA, bucket, spec=spec)
+    history = BucketedTable(warehouse, custom_schema, name, PROFILE_HISTORY_SCHEMA, bucket, spec=spec)
     return ProfileStreamTables(log, history)
 
 
