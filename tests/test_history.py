@@ -140,3 +140,14 @@ def test_as_of_join_keeps_repeated_left_rows(spark):
     got = sorted((r.k, r.v_name) for r in as_of_join(left, right, "k", "ts", "at", ["name"],
                                                      prefix="v_").collect())
     assert got == [(1, "v")] * 4 + [(2, None)]
+
+
+def test_both_rules_agree_when_no_row_repeats(spark):
+    rng = random.Random(19)
+    rows, last = [], {}
+    for i in range(300):
+        k = rng.randint(1, 5)
+        name = rng.choice([n for n in ("A", "B", "C") if n != last.get(k)])
+        last[k] = name
+        rows.append((k, name, "e", "s", t(0) + dt.timedelta(hours=i)))
+    assert versions(spark, rows, "next_row") == versions(spark, rows, "next_change")

@@ -190,3 +190,16 @@ def test_pick_per_key_matches_a_window(spark, odd_dir):
         Window.partitionBy("order_id").orderBy(*order))).where("_r = 1").drop("_r"))
     got = pick_per_key(landed, "order_id", VERSION_ORDER)
     assert normalize_rows(got.collect()) == normalize_rows(by_window.collect())
+
+
+def test_replay_equals_full_fact_on_in_order_input(spark):
+    # Each landing run only carries orders newer than every earlier run.
+    rows = [(10 * run + i, 1 + i % 2, 100 * run + i, h(10 * run + i), h(100 * run))
+            for run in range(1, 6) for i in range(3)]
+    raw = _orders(spark, rows)
+    customers = _customers(spark)
+    full = _staged(raw).join(customers.select("customer_id", "full_name"), "customer_id",
+                             "left").select("order_id", "customer_id", "full_name",
+                                            "amount_dollars", "status", "ordered_at")
+    replay = build_incremental_replay(spark, raw, customers)
+    assert normalize_rows(replay.collect()) == normalize_rows(full.collect())
