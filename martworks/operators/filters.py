@@ -1,32 +1,16 @@
-"""Row filters. All are plain predicates, so Catalyst pushes them to the scan."""
+"""Row filters. All are plain predicates, so Catalyst pushes them to the scan.
+
+The staging models filter keys, status lists and flags in their SQL; these cover
+the look-back cut, the high-water mark and the existence probe."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def not_null(df: DataFrame, *columns: str) -> DataFrame:
-    """Keep rows where every listed column is set."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
-
-
-def in_list(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
-    """Keep rows whose value is exactly one of ``values``; NULL is dropped."""
-    return df.filter(F.col(column).isin(*list(values)))
-
-
-def flag_true(df: DataFrame, column: str) -> DataFrame:
-    """Keep rows whose flag is true; false and NULL are dropped."""
-    return df.filter(F.col(column) == F.lit(True))
-
-
 def lookback_start(as_of: dt.date | str | Column | None, days: int) -> Column:
     """Midnight ``days`` days before ``as_of`` (today when ``as_of`` is None)."""
     if as_of is None:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martworks.functions.expressions import ntz_literal
+from martworks.operators.filters import after_mark
 from martworks.operators.merge import delete_insert
 from martworks.plans.marts import FCT_ORDERS_COLUMNS, build_fct_orders
 from martworks.plans.orders import staged_landed_orders
@@ -141,7 +142,7 @@ class IncrementalFact:
         self._log(run_key, mark, "started")
         if mark is not None:
             batch = self.store.with_bucket(
-                enriched.where(F.col("ordered_at") > ntz_literal(mark))
+                after_mark(enriched, "ordered_at", ntz_literal(mark))
                 .select(*FCT_ORDERS_COLUMNS)).persist()
             try:
                 touched = self.store.touched(batch)

@@ -57,10 +57,6 @@ def latest_order_versions(landed: DataFrame) -> DataFrame:
     return pick_per_key(landed, "order_id", VERSION_ORDER)
 
 
-def attach_names(orders: DataFrame, names: DataFrame) -> DataFrame:
-    return orders.join(names, "customer_id", "left").select(*CURRENT_ORDER_COLUMNS)
-
-
 def build_current_orders(spark: SparkSession, raw_orders: DataFrame,
                          customers: DataFrame, keep_product: bool = False) -> DataFrame:
     """The current version of every order with its customer's name."""

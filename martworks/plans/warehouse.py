@@ -126,26 +126,11 @@ class Warehouse:
         if partition_by:
             spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
 
-    def table_location(self, custom_schema: str | None, name: str) -> str | None:
-        ns = generate_schema_name(custom_schema, self.target_schema)
-        if not self.spark.catalog.tableExists(f"`{ns}`.`{name}`"):
-            return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{ns}`.`{name}`").collect()
-        for row in rows:
-            if row[0] == "Location":
-                return row[1]
-        return None
-
 
 def _schema_key(schema) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def count_rows(df: DataFrame) -> int:
-    """Row count computed on the cluster (one partial count per task)."""
-    return df.agg(F.count(F.lit(1))).first()[0]
-
-
 class BucketedTable:
     """A catalog table split into key buckets, each replaced on its own.
 

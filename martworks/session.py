@@ -8,7 +8,6 @@ folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,20 +74,3 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, never-used path under the shared folder (for one run's state)."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for use with Python file APIs."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

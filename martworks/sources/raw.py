@@ -64,13 +64,6 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
-# Time column by which each feed's freshness is judged.
-RAW_TIME_COLUMNS = {
-    "raw_customers": "created_at",
-    "raw_orders": "ordered_at",
-    "raw_customer_profile_history": "updated_at",
-    "raw_customer_snapshot": "updated_at",
-}
 
 
 def raw_path(raw_dir: str, name: str) -> str:
@@ -87,6 +80,3 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One raw feed as a DataFrame with its declared schema."""
     return conform(spark.read.parquet(raw_path(raw_dir, name)), name)
 
-
-def read_all_raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, raw_dir, name) for name in RAW_TABLES}
