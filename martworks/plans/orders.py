@@ -314,3 +314,34 @@ def build_cohort_retention(current: DataFrame) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of each first-purchase month's buyers who buy again in each later month."""
     return build_cohort_retention(current_orders(spark, raw_dir))
+
+
+CLOSED_STATUSES = ("completed", "cancelled")
+
+
+def build_fulfillment_times(landed: DataFrame) -> DataFrame:
+    """Per order: first landing as pending, first landing at or after it as completed or
+    cancelled (the smaller status when one landing carries both), and the hours
+    between. Orders never seen pending, or never closed afterwards, give no row.
+
+    Both steps are partial aggregates per order, joined once on the order id.
+    """
+    pending = (landed.where(F.col("status") == "pending")
+               .groupBy("order_id").agg(F.min("loaded_at").alias("pending_at")))
+    closing = (landed.where(F.col("status").isin(*CLOSED_STATUSES))
+               .select("order_id", "loaded_at", "status")
+               .join(pending, "order_id")
+               .where(F.col("loaded_at") >= F.col("pending_at"))
+               .groupBy("order_id", "pending_at")
+               .agg(F.min(F.struct("loaded_at", "status")).alias("first_close")))
+    return closing.select(
+        "order_id", "pending_at", F.col("first_close.loaded_at").alias("closed_at"),
+        F.col("first_close.status").alias("closing_status"),
+        (micros_between("pending_at", F.col("first_close.loaded_at"))
+         / F.lit(3_600_000_000.0)).alias("hours_to_close"))
+
+
+def order_fulfillment_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How long each order waited from its first pending landing to being closed."""
+    landed = staged_landed_orders(spark, read_raw(spark, raw_dir, "raw_orders"))
+    return build_fulfillment_times(landed.where(F.col("loaded_at").isNotNull()))
