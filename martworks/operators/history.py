@@ -129,7 +129,10 @@ def snapshot_check(history: DataFrame | None, source: DataFrame, unique_key: str
     * open keys absent from the source stay open;
     * a key occurring more than once in the source is skipped this run.
 
-    ``history`` is None on the first run. One join on the key, no other shuffle.
+    ``history`` is None on the first run (it may also hold only the open versions).
+    The work is a per-key count of the source (a partial aggregate), one outer join
+    of open versions with the source on the key, materialised once because four
+    outputs read it, and small counts.
     """
     run_lit = ntz_literal(run_at)
     data_cols = [c for c in source.columns]

@@ -2,7 +2,8 @@
 
 Parquet tables cannot be updated in place, and overwriting a table that the same job
 reads fails. Every table write therefore goes to a fresh version folder under the
-namespace's location, and the catalog entry is then repointed in one metadata step.
+namespace's location, and the catalog entry is then repointed in one metadata step
+(a table whose columns change is dropped and re-created over the new folder).
 Readers of the old version are not disturbed, a failed write leaves the previous
 version in force, and old versions stay on storage until a retention job removes them.
 """
