@@ -40,3 +40,31 @@ def test_category_revenue_ignores_case_and_counts_each_order_once(spark, odd_dir
         normalize_rows(base.collect())
     completed = current.where(F.col("status") == "completed").count()
     assert base.agg(F.sum("orders")).first()[0] == completed
+
+
+def test_each_buyer_is_new_in_exactly_one_month(spark, odd_dir):
+    raw_orders = read_raw(spark, odd_dir, "raw_orders")
+    customers = stage(spark, "stg_customers", read_raw(spark, odd_dir, "raw_customers"))
+    current = orders.build_current_orders(spark, raw_orders, customers)
+    activity = orders.build_monthly_customer_activity(current)
+    buyers = (current.where((F.col("status") == "completed") & F.col("customer_id").isNotNull()
+                            & F.col("ordered_at").isNotNull())
+              .select("customer_id").distinct().count())
+    assert activity.agg(F.sum("new_buyers")).first()[0] == buyers
+
+
+def test_snapshot_keeps_one_open_version_per_captured_key(spark, odd_dir):
+    from martworks.plans.snapshots import (
+        build_snapshot_current_state,
+        replay_snapshots,
+        snapshot_history,
+        snapshot_store,
+    )
+    from martworks.plans.warehouse import Warehouse
+    extracts = stage(spark, "stg_customer_snapshot_source",
+                     read_raw(spark, odd_dir, "raw_customer_snapshot"))
+    wh = replay_snapshots(spark, extracts, Warehouse(spark), table="snap_law")
+    history = snapshot_history(snapshot_store(wh, "snapshots", "snap_law"))
+    current = build_snapshot_current_state(history)
+    assert current.count() == current.select("customer_id").distinct().count()
+    assert current.count() == history.select("customer_id").distinct().count()
