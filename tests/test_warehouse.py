@@ -38,3 +38,13 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark):
     got = sorted((r.k, r.v) for r in table.read().collect())
     assert got == [(1, "a"), (16, "x"), (27, "c")]
     assert before == {"key_bucket=0", "key_bucket=1", "key_bucket=2"}
+
+
+def test_explicit_namespace_is_used_trimmed(spark, sf0001):
+    from martworks.plans.staging import publish_staging
+    wh = Warehouse(spark, target="prod")
+    views = publish_staging(wh, sf0001, ("stg_products",), schema="  shelf_views ")
+    assert spark.catalog.tableExists("shelf_views.stg_products")
+    assert views["stg_products"].count() > 0
+    # Raw feeds go to the target's own namespace.
+    assert spark.catalog.tableExists("analytics.raw_products")
