@@ -6,13 +6,14 @@ line posts its segments under its length and probes the segments of lines as lon
 slightly shorter, at the few places where an unchanged segment can then stand. Lines that
 meet are confirmed by banded bit-parallel edit distance.
 
-Of every group of linked lines the first, by document id and line number, stays. Lines
-are keyed by that first place, so counts and minima are combined before any shuffle.
+Of every group of linked lines the first, by document id and line number, stays. Counts
+and first places of equal lines are combined before any shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -38,78 +39,69 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def segments(length: int, edits: int = EDITS) -> list[tuple[int, int]]:
-    """(start, size) of the even segments of a line of ``length`` characters."""
-    cuts = [length * i // (edits + 1) for i in range(edits + 2)]
-    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
-
-
-def probes(length: int, edits: int = EDITS) -> list[tuple[int, int, int, int]]:
-    """(posted length, segment, start, size) of the substrings of a line that an unchanged
-    segment of a line no longer than it can be. Edits before a segment shift it by at most
-    the segment's number, and those after it must make up the rest of the difference."""
-    found = []
-    for shorter in range(edits + 1):
-        for i, (start, size) in enumerate(segments(length - shorter, edits)):
-            low = max(start - i, start + shorter - (edits - i), 0)
-            high = min(start + i, start + shorter + (edits - i), length - size)
-            found += [(length - shorter, i, at, size) for at in range(low, high + 1)]
-    return found
-
-
-def segment_postings(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """From (id, text): ``key``, ``id`` and ``probe``, which is false for posted segments."""
-    powers = np.full(1 << 16, _BASE, np.uint64)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-
-    def keys(codes: np.ndarray, length: int, plan: np.ndarray) -> np.ndarray:
-        """Keys of the planned substrings of equally long lines, one row per line."""
-        out = np.empty((len(codes), len(plan)), np.uint64)
-        for k, (posted, segment, start, size) in enumerate(plan):
-            total = np.zeros(len(codes), np.uint64)
-            for at in range(start, start + size, len(powers)):
-                piece = codes[:, at:min(start + size, at + len(powers))]
-                total = mix(total + (piece * powers[:piece.shape[1]]).sum(axis=1, dtype=np.uint64))
-            out[:, k] = mix(total + np.uint64((posted * (edits + 1) + segment) * 2 + 1))
+def segment_shifts(edits: int) -> list[tuple[int, int, int]]:
+    """(difference in length, segment, shift) for every place where a line can hold a segment
+    of a line that is ``difference`` characters shorter. Edits before a segment shift it by
+    at most the segment's number, and those after it must make up the rest."""
+    return [(shorter, i, shift) for shorter in range(edits + 1) for i in range(edits + 1)
+            for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1)]
+
+
+def segment_keys(lines: DataFrame, edits: int, probe: bool) -> DataFrame:
+    """From (id, text): ``key`` and ``id``, one row per segment of a line or, for a probe, one
+    per substring that another line's segment can be. Lines must have at least
+    (edits + 1) squared characters."""
+    shifts = segment_shifts(edits) if probe else [(0, i, 0) for i in range(edits + 1)]
+
+    def keys(texts: list[str]) -> np.ndarray:
+        sizes = np.array([len(t) for t in texts])
+        first = np.cumsum(sizes) - sizes
+        codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
+        powers, inverse = _powers(len(codes) + 1)
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum((codes + np.uint64(1)) * powers[:len(codes)], out=sums[1:])
+        out = np.empty((len(texts), len(shifts)), np.uint64)
+        for k, (shorter, i, shift) in enumerate(shifts):
+            posted = sizes - shorter
+            start, end = posted * i // (edits + 1), posted * (i + 1) // (edits + 1)
+            a, b = first + start + shift, first + end + shift
+            out[:, k] = mix((sums[b] - sums[a]) * inverse[a]
+                            + mix((posted * (edits + 1) + i).astype(np.uint64)))
         return out
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for low in range(0, whole.num_rows, 2000):
-                batch = whole.slice(low, 2000)
-                texts = batch.column(1).to_pylist()
-                sizes = np.array([len(t) for t in texts])
-                order = np.argsort(sizes, kind="stable")
-                cuts = np.flatnonzero(np.diff(sizes[order])) + 1
-                who, found, probe = [], [], []
-                for same in np.split(order, cuts):
-                    length = int(sizes[same[0]])
-                    codes = np.frombuffer("".join(texts[i] for i in same).encode(
-                        "utf-32-le", "surrogatepass"), "<u4").reshape(len(same), length).astype(np.uint64)
-                    own = [(length, i, a, n) for i, (a, n) in enumerate(segments(length, edits))]
-                    plan = own + probes(length, edits)
-                    found.append(keys(codes, length, plan).ravel())
-                    who.append(np.repeat(same, len(plan)))
-                    probe.append(np.tile(np.arange(len(plan)) >= len(own), len(same)))
+            for low in range(0, whole.num_rows, 1000):
+                batch = whole.slice(low, 1000)
+                found = keys(batch.column(1).to_pylist())
+                ids = np.repeat(batch.column(0).to_numpy(), len(shifts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)),
-                     batch.column(0).take(pa.array(np.concatenate(who))),
-                     pa.array(np.concatenate(probe))], ["key", "id", "probe"])
+                    [pa.array(found.ravel().view(np.int64)), pa.array(ids)], ["key", "id"])
 
-    return lines.select("id", "text").mapInArrow(rows, f"key long, id {_PLACE}, probe boolean")
+    return lines.select("id", "text").mapInArrow(rows, "key long, id long")
+
+
+@lru_cache(maxsize=1)
+def _all_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    out = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        row = np.full(size, base, np.uint64)
+        row[0] = 1
+        out.append(np.multiply.accumulate(row))
+    return out[0], out[1]
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse; the longest tables so far are kept."""
+    return _all_powers(1 << max(20, size.bit_length()))
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Edges (a, b) between distinct lines within ``edits``. ``lines`` has ``id`` and ``text``,
-    and should be stored."""
-    posted = materialize(segment_postings(lines, edits))
-    # Most segments stand in one line only; they are sorted out before anything is joined.
-    met = posted.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    posted = posted.join(met.select("key"), "key", "left_semi")
-    pairs = (posted.where("not probe").select("key", F.col("id").alias("a"))
-             .join(posted.where("probe").select("key", F.col("id").alias("b")), "key")
-             .where("a != b").select("a", "b").distinct())
+    """Edges (a, b) between lines within ``edits``. ``lines`` has ``id``, a 64-bit hash of the
+    text, and ``text``; each line once, partitioned by id."""
+    posted = segment_keys(lines, edits, probe=False).withColumnRenamed("id", "a")
+    probes = segment_keys(lines, edits, probe=True).withColumnRenamed("id", "b")
+    pairs = posted.join(probes, "key").where("a != b").select("a", "b").distinct()
     left = lines.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = lines.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
 
@@ -130,18 +122,25 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS,
     A null text stays null. Rows that repeat a doc_id count as copies of one document: a line
     goes from all of them or from none.
     """
-    line = F.struct(F.col("doc_id"), F.col("line")).cast(_PLACE)
+    if least_characters < (edits + 1) ** 2:
+        raise ValueError("lines this short can't be cut into segments")
+    place = F.struct("doc_id", "line").cast(_PLACE)
     places = (docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line", "text"))
-              .withColumn("text", F.trim("text")).where(F.length("text") >= least_characters))
-    key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    keyed = places.select(key.alias("text_key"), line.alias("place"), "text")
-    lines = materialize(keyed.groupBy("text_key").agg(
-        F.min("place").alias("id"), F.first("text").alias("text"), F.count("*").alias("copies")))
-    roots = connected_components(similar_lines(lines, edits))
+              .withColumn("text", F.trim("text")).where(F.length("text") >= least_characters)
+              .select(F.xxhash64("text").alias("id"), F.xxhash64(F.lit(1), "text").alias("check"),
+                      place.alias("place"), "text"))
+    # Which lines are equal is told by 128 bits of hash; their texts move only once.
+    lines = materialize(places.groupBy("id", "check").agg(
+        F.min("place").alias("first"), F.count("*").alias("copies")))
+    roots = connected_components(similar_lines(places.groupBy("id").agg(F.first("text").alias("text")), edits))
+    near = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    linked = lines.join(near, lines["id"] == near["node"])
+    stays = linked.groupBy("root").agg(F.min("first").alias("stays"))
     # Groups of which something goes.
-    groups = lines.join(roots, lines["id"] == roots["node"], "left").where(
-        "copies > 1 or root is not null").select("text_key", F.coalesce("root", "id").alias("stays"))
-    gone = (keyed.select("text_key", "place").join(groups, "text_key").where("place != stays")
+    groups = linked.join(stays, "root").select("id", "check", "stays").unionByName(
+        lines.where("copies > 1").join(near, lines["id"] == near["node"], "left_anti")
+        .select("id", "check", F.col("first").alias("stays")))
+    gone = (places.select("id", "check", "place").join(groups, ["id", "check"]).where("place != stays")
             .groupBy("place.doc_id").agg(F.collect_set("place.line").alias("gone")))
     before = _lines(F.col("text"))
     after = F.expr("array_except(sequence(0, _n - 1), gone)")
