@@ -4,7 +4,7 @@ Distinct lines are joined by segments. A line is cut into one segment more than
 allowed, so any line within that many edits holds at least one segment unchanged. Each
 line posts its segments under its length and probes the segments of lines as long or
 slightly shorter, at the few places where an unchanged segment can then stand. Lines that
-meet are confirmed by banded bit-parallel edit distance.
+meet are compared by banded bit-parallel edit distance.
 
 Of every group of linked lines the first, by document id and line number, stays. Counts
 and first places of equal lines are combined before any shuffle.
@@ -30,6 +30,10 @@ from martworks.operators.lineage import materialize
 EDITS = 2
 #: Shorter lines always stay: headings, brackets and single words repeat in clean text.
 LEAST_CHARACTERS = 20
+#: Lines behind one key that are compared in one task.
+GROUP_LINES = 4_000
+#: Sets of lines are dealt to one group for so many lines of the corpus.
+LINES_PER_GROUP = 10_000
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = "struct<doc_id:bigint,line:int>"
@@ -47,11 +51,12 @@ def segment_shifts(edits: int) -> list[tuple[int, int, int]]:
             for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1)]
 
 
-def segment_keys(lines: DataFrame, edits: int, probe: bool) -> DataFrame:
-    """From (id, text): ``key`` and ``id``, one row per segment of a line or, for a probe, one
-    per substring that another line's segment can be. Lines must have at least
-    (edits + 1) squared characters."""
-    shifts = segment_shifts(edits) if probe else [(0, i, 0) for i in range(edits + 1)]
+def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """From (id, text): ``key``, ``id`` and ``probe``. A line has a row for each of its segments,
+    and a probe for each substring that another line's segment can be. Lines must have at
+    least (edits + 1) squared characters."""
+    own = [(0, i, 0) for i in range(edits + 1)]
+    shifts = own + segment_shifts(edits)
 
     def keys(texts: list[str]) -> np.ndarray:
         sizes = np.array([len(t) for t in texts])
@@ -75,10 +80,12 @@ def segment_keys(lines: DataFrame, edits: int, probe: bool) -> DataFrame:
                 batch = whole.slice(low, 1000)
                 found = keys(batch.column(1).to_pylist())
                 ids = np.repeat(batch.column(0).to_numpy(), len(shifts))
+                probe = np.tile(np.arange(len(shifts)) >= len(own), batch.num_rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.ravel().view(np.int64)), pa.array(ids)], ["key", "id"])
+                    [pa.array(found.ravel().view(np.int64)), pa.array(ids), pa.array(probe)],
+                    ["key", "id", "probe"])
 
-    return lines.select("id", "text").mapInArrow(rows, "key long, id long")
+    return lines.select("id", "text").mapInArrow(rows, "key long, id long, probe boolean")
 
 
 @lru_cache(maxsize=1)
@@ -96,21 +103,66 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _all_powers(1 << max(20, size.bit_length()))
 
 
-def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Edges (a, b) between lines within ``edits``. ``lines`` has ``id``, a 64-bit hash of the
-    text, and ``text``; each line once, partitioned by id."""
-    posted = segment_keys(lines, edits, probe=False).withColumnRenamed("id", "a")
-    probes = segment_keys(lines, edits, probe=True).withColumnRenamed("id", "b")
-    pairs = posted.join(probes, "key").where("a != b").select("a", "b").distinct()
-    left = lines.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = lines.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-
-    @F.pandas_udf("boolean")
-    def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(within(list(a), list(b), edits))
-
-    return (pairs.join(left, "a").join(right, "b")
-            .where(close("text_a", "text_b")).select("a", "b"))
+def _letters(texts: list[str]) -> np.ndarray:
+    """How often each of 64 classes of characters occurs. An edit changes two counts at most."""
+    sizes = [len(t) for t in texts]
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4") % 64
+    rows = np.repeat(np.arange(len(texts)), sizes)
+    return np.bincount(rows * 64 + codes, minlength=64 * len(texts)).reshape(-1, 64).astype(np.int32)
+
+
+def linked_lines(texts: list[str], edits: int) -> list[tuple[int, int]]:
+    """Edges that join the lines within ``edits`` of each other to components. A line is only
+    compared with those not yet reached, and only if their letters agree."""
+    letters, edges = _letters(texts), []
+    rest = np.arange(len(texts))
+    while len(rest):
+        queue, rest = [rest[0]], rest[1:]
+        while queue and len(rest):
+            at = queue.pop()
+            some = np.flatnonzero(np.abs(letters[rest] - letters[at]).sum(axis=1) <= 2 * edits)
+            near = some[within([texts[at]] * len(some), [texts[i] for i in rest[some]], edits)]
+            edges += [(int(i), int(at)) for i in rest[near]]
+            queue += rest[near].tolist()
+            rest = np.delete(rest, near)
+    return edges
+
+
+def similar_lines(lines: DataFrame, total: int, edits: int = EDITS) -> DataFrame:
+    """Edges (a, b) that join all lines within ``edits`` of each other to components.
+
+    ``lines`` has ``id``, a 64-bit hash of the text, and ``text``; each line once, partitioned
+    by id. Lines that share a key are compared within a task, which returns an edge per line
+    and not a pair for every two. More than ``GROUP_LINES`` behind one key are cut into
+    blocks, and each two blocks meet in a task. ``total`` is the number of lines.
+    """
+    groups = max(32, total // LINES_PER_GROUP)
+    keys = segment_keys(lines, edits).repartition("key")
+    met = keys.groupBy("key").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.min("probe").alias("probes_only"),
+        F.ceil(F.count("*") / GROUP_LINES).cast("int").alias("blocks")).where("low != high and not probes_only")
+    own = F.pmod("id", "blocks").cast("int")
+    others = F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x != own))")
+    placed = (keys.join(met.select("key", "blocks"), "key").select("key", "id", "blocks").distinct()
+              .withColumn("own", own).withColumn("other", F.explode(others))
+              .select("id", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("set")))
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("set", kind="stable")
+        sets, ids, texts = rows["set"].to_numpy(), rows["id"].to_numpy(), rows["text"].tolist()
+        cuts = np.flatnonzero(sets[1:] != sets[:-1]) + 1
+        starts, ends = np.append(0, cuts), np.append(cuts, len(ids))
+        edges, twos = [], starts[ends - starts == 2]
+        edges += [(i, i + 1) for i in twos[within([texts[i] for i in twos], [texts[i + 1] for i in twos], edits)]]
+        for a, b in zip(starts, ends):
+            if b - a > 2:
+                edges += [(a + i, a + j) for i, j in linked_lines(texts[a:b], edits)]
+        found = np.array(edges, np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": ids[found[:, 0]], "b": ids[found[:, 1]]}).drop_duplicates()
+
+    tasks = F.pmod("set", F.lit(groups)).alias("task")
+    return (placed.join(lines, "id").select(tasks, "set", "id", "text")
+            .groupBy("task").applyInPandas(link, "a long, b long"))
 
 
 def dedup_lines(docs: DataFrame, edits: int = EDITS,
@@ -132,7 +184,8 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS,
     # Which lines are equal is told by 128 bits of hash; their texts move only once.
     lines = materialize(places.groupBy("id", "check").agg(
         F.min("place").alias("first"), F.count("*").alias("copies")))
-    roots = connected_components(similar_lines(places.groupBy("id").agg(F.first("text").alias("text")), edits))
+    texts = places.groupBy("id").agg(F.first("text").alias("text"))
+    roots = connected_components(similar_lines(texts, lines.count(), edits))
     near = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     linked = lines.join(near, lines["id"] == near["node"])
     stays = linked.groupBy("root").agg(F.min("first").alias("stays"))
