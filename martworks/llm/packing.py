@@ -35,7 +35,7 @@ from martworks.operators.lineage import materialize
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Words whose token ids a worker remembers; beyond, it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 400_000
 #: Pieces of one length are numbered in this many independent blocks.
 NUMBERING_BLOCKS = 64
 
