@@ -194,17 +194,17 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS,
         lines.where("copies > 1").join(near, lines["id"] == near["node"], "left_anti")
         .select("id", "check", F.col("first").alias("stays")))
     gone = (places.select("id", "check", "place").join(groups, ["id", "check"]).where("place != stays")
-            .groupBy("place.doc_id").agg(F.collect_set("place.line").alias("gone")))
+            .groupBy("place.doc_id").agg(F.collect_set("place.line").alias("_gone")))
     before = _lines(F.col("text"))
-    after = F.expr("array_except(sequence(0, _n - 1), gone)")
+    after = F.expr("array_except(sequence(0, _n - 1), _gone)")
     found = (docs.drop("n_lines", "n_removed").alias("d")
-             .join(gone.withColumnRenamed("doc_id", "gone_id"), F.expr("d.doc_id <=> gone_id"), "left")
+             .join(gone.withColumnRenamed("doc_id", "_gone_id"), F.expr("d.doc_id <=> _gone_id"), "left")
              .withColumn("_n", F.size(before)))
     kept = F.array_join(F.transform(after, lambda i: F.get(before, i)), "\n")
-    columns = [F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text")
+    columns = [F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text")
                if c == "text" else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed")]
     return found.select(*columns, F.col("_n").alias("n_lines"),
-                        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
+                        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
