@@ -17,7 +17,7 @@ import sys
 
 from martworks.plans import incremental, refresh, snapshots
 from martworks.plans.staging import stage_from_dir
-from martworks.plans.warehouse import Warehouse
+from martworks.plans.warehouse import SNAPSHOTS, Warehouse
 from martworks.session import build_session, job_dir
 from martworks.streaming.orders import order_stream_tables, run_orders_upsert_stream
 from martworks.streaming.profile import profile_stream_tables, run_profile_scd2_stream
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("incremental", help="one incremental run of the order fact")
     p.add_argument("--raw", required=True)
     p.add_argument("--run-key", default=None)
-    p = sub.add_parser("snapshots", help="replay every profile extract as a snapshot run")
+    p = sub.add_parser("snapshots", help="apply the profile extracts taken since the last run")
     p.add_argument("--raw", required=True)
     p = sub.add_parser("stream-orders", help="upsert landing order files into the fact")
     p.add_argument("--landing", required=True)
@@ -53,7 +53,9 @@ def main(argv: list[str] | None = None) -> int:
             stage_from_dir(spark, args.raw, "stg_customers"), run_key=args.run_key)
         print(f"{out.count()} rows in the incremental order fact")
     elif args.command == "snapshots":
-        snapshots.snapshot_change_summary(spark, args.raw).orderBy("snapshot_at").show()
+        warehouse = snapshots.apply_new_extracts(
+            spark, stage_from_dir(spark, args.raw, "stg_customer_snapshot_source"))
+        warehouse.table(SNAPSHOTS, f"{snapshots.SNAPSHOT_TABLE}_runs").orderBy("snapshot_at").show()
     elif args.command == "stream-orders":
         tables = order_stream_tables(Warehouse(spark))
         run_orders_upsert_stream(spark, args.landing,

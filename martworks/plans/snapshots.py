@@ -91,36 +91,42 @@ def snapshot_run(spark: SparkSession, source: DataFrame, run_at: dt.datetime,
 
 
 def _record_run(wh: Warehouse, schema, table, result, run_at) -> None:
-    log_table = f"{table}_runs"
-    runs = result.summary
-    if wh.exists(schema, log_table):
-        previous = wh.table(schema, log_table).where(
-            F.col("snapshot_at") != ntz_literal(run_at))
-        runs = previous.unionByName(runs)
-    wh.write_table(schema, log_table, runs)
-    wh.write_table(schema, f"{table}_skipped",
-                   result.skipped.withColumn("snapshot_at",
-                                             ntz_literal(run_at)))
+    skipped = result.skipped.withColumn("snapshot_at", ntz_literal(run_at))
+    for log_table, rows in ((f"{table}_runs", result.summary), (f"{table}_skipped", skipped)):
+        if wh.exists(schema, log_table):
+            previous = wh.table(schema, log_table).where(
+                F.col("snapshot_at") != ntz_literal(run_at))
+            rows = previous.unionByName(rows)
+        wh.write_table(schema, log_table, rows)
 
 
 def replay_snapshots(spark: SparkSession, extracts: DataFrame,
                      warehouse: Warehouse | None = None, schema: str | None = SNAPSHOTS,
                      table: str = SNAPSHOT_TABLE) -> Warehouse:
-    """Run one snapshot per distinct extract time, ascending, on a fresh history.
-
-    The extract times are a handful of values (one per extract), collected to drive
-    the runs; every run's data work stays on the cluster.
-    """
+    """Run one snapshot per distinct extract time, ascending, on a fresh history."""
     wh = warehouse or Warehouse(spark)
     snapshot_store(wh, schema, table).drop()
     for name in (f"{table}_runs", f"{table}_skipped"):
         if wh.exists(schema, name):
             spark.sql(f"DROP TABLE {wh.qualified(schema, name)}")
-    times = [r[0] for r in extracts.select("snapshot_at").distinct()
-             .orderBy("snapshot_at").collect()]
-    for run_at in times:
-        if run_at is None:
-            continue
+    return apply_new_extracts(spark, extracts, wh, schema, table)
+
+
+def apply_new_extracts(spark: SparkSession, extracts: DataFrame,
+                       warehouse: Warehouse | None = None, schema: str | None = SNAPSHOTS,
+                       table: str = SNAPSHOT_TABLE) -> Warehouse:
+    """Run one snapshot per extract taken after the stored history ends; what is stored
+    stays, also where its extract is gone.
+
+    The extract times are a handful of values (one per extract), collected to drive
+    the runs; every run's data work stays on the cluster.
+    """
+    wh = warehouse or Warehouse(spark)
+    latest = snapshot_store(wh, schema, table).read().agg(F.max("dbt_valid_from")).first()[0]
+    times = extracts.select("snapshot_at").where(F.col("snapshot_at").isNotNull()).distinct()
+    if latest is not None:
+        times = times.where(F.col("snapshot_at") > ntz_literal(latest))
+    for (run_at,) in times.orderBy("snapshot_at").collect():
         snapshot_run(spark, extracts.where(F.col("snapshot_at") == ntz_literal(run_at)),
                      run_at, wh, schema, table)
     return wh

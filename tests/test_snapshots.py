@@ -14,6 +14,7 @@ import pytest
 
 from martworks.plans.snapshots import (
     SnapshotRunError,
+    apply_new_extracts,
     replay_snapshots,
     snapshot_history,
     snapshot_run,
@@ -132,3 +133,18 @@ def test_interrupted_run_converges_when_repeated(spark):
     hist = sorted((r.customer_id, r.full_name, r.dbt_valid_from, r.dbt_valid_to)
                   for r in _history(wh, table).collect())
     assert hist == [(1, "A", R1, R2), (1, "A2", R2, None), (2, "B", R1, None)]
+
+
+def test_new_extracts_keep_history_of_removed_ones(spark):
+    # Made-up profiles; key 9 is repeated in both extracts and so skipped.
+    wh = Warehouse(spark)
+    table = f"snap_{uuid.uuid4().hex[:6]}"
+    schema = SCHEMA + ", snapshot_at timestamp_ntz"
+    old = [(1, "A", "a@x", "active", R1, R1), (9, "X", "1", "s", R1, R1), (9, "X", "2", "s", R1, R1)]
+    new = [(1, "A2", "a@x", "active", R2, R2), (9, "X", "1", "s", R2, R2), (9, "X", "2", "s", R2, R2)]
+    apply_new_extracts(spark, spark.createDataFrame(old, schema), wh, table=table)
+    apply_new_extracts(spark, spark.createDataFrame(new, schema), wh, table=table)
+    hist = sorted((r.customer_id, r.full_name, r.dbt_valid_to) for r in _history(wh, table).collect())
+    assert hist == [(1, "A", R2), (1, "A2", None)]
+    skipped = wh.table("snapshots", f"{table}_skipped").select("snapshot_at").distinct().collect()
+    assert {r[0] for r in skipped} == {R1, R2}
