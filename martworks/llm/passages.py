@@ -3,13 +3,15 @@
 Line breaks don't mark a passage that was pasted into other text, so paragraphs are laid
 by content: of every 20 places where a paragraph of 32 words could start, the one with the
 smallest hash is taken. Two documents that share a passage of more than 50 words thus share
-at least one whole paragraph of it. Paragraphs get MinHash signatures, and their bands meet
-in buckets. Equal paragraphs of a bucket are linked. The first of each kind is also compared
-with the first of the bucket, and linked if their five-word shingles have a Jaccard
-similarity of 0.8 or more.
+at least one whole paragraph of it.
 
-Linked paragraphs form components. Where one spans several documents, its first paragraph
-stays and the others are repeats; adjoining ones are joined to passages.
+Equal paragraphs are one kind, told by a 64-bit hash of their words, and everything up to
+the last step works on kinds. Bands of their MinHash signatures meet in buckets, and each
+bucket links its kinds to its smallest one. Within the families that arise, five-word
+shingles are compared in full; a Jaccard similarity of 0.8 or more makes a link.
+
+Linked kinds form components. Where one spans several documents, the first document keeps
+the passage and the others repeat it; adjoining paragraphs are joined to passages.
 """
 
 from __future__ import annotations
@@ -17,14 +19,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.llm.components import connected_components
-from martworks.llm.shingles import TextWords, distinct, mix, overlap, run_hashes
+from martworks.llm.near_dedup import confirm_links
+from martworks.llm.shingles import TextWords, distinct, mix, run_hashes
 from martworks.llm.tables import read_table
 from martworks.operators.lineage import materialize
 
@@ -38,7 +40,7 @@ BANDS, ROWS = 3, 2
 
 _RUNS = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACE = "struct<doc_id:bigint,word:int>"
+_ORDER = np.arange(1, 2 * _RUNS, 2, dtype=np.uint64)
 
 
 def paragraph_starts(runs: np.ndarray) -> np.ndarray:
@@ -53,82 +55,89 @@ def paragraph_starts(runs: np.ndarray) -> np.ndarray:
     return least[np.append(True, least[1:] != least[:-1])]
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def _paragraphs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per text: the first words of its paragraphs, their shingle hashes and their kinds."""
+    words = TextWords(texts, fold_case=True)
+    for a, b in zip(words.first[:-1], words.first[1:]):
+        runs = run_hashes(words.hashes[a:b], SHINGLE_WORDS) if b - a >= PARAGRAPH_WORDS else words.hashes[:0]
+        starts = paragraph_starts(runs)
+        own = runs[starts[:, None] + np.arange(_RUNS)] if len(starts) else np.zeros((0, _RUNS), np.uint64)
+        yield starts, own, mix((own * _ORDER).sum(axis=1, dtype=np.uint64)).view(np.int64)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
-            batch = whole.slice(at, 500)
-            words = TextWords(batch.column(1), fold_case=True)
-            yield batch, [run_hashes(words.hashes[a:b], SHINGLE_WORDS) if b - a >= PARAGRAPH_WORDS
-                          else np.zeros(0, np.uint64) for a, b in zip(words.first[:-1], words.first[1:])]
+            yield whole.slice(at, 500)
+
+
+def paragraph_kinds(docs: DataFrame) -> DataFrame:
+    """doc_id, ``word`` (the first one's place) and ``kind`` of every paragraph."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            starts, _, kinds = zip(*_paragraphs(batch.column(1)))
+            who = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(who)), pa.array(np.concatenate(starts), pa.int32()),
+                 pa.array(np.concatenate(kinds))], ["doc_id", "word", "kind"])
 
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, word int, kind long")
 
-def paragraph_buckets(docs: DataFrame) -> DataFrame:
-    """bucket, place (doc_id and first word) and ``content``, a hash of all its words."""
+
+def kind_buckets(docs: DataFrame) -> DataFrame:
+    """``bucket`` and ``kind``: a row for each band of every paragraph."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in _texts(batches):
-            starts = [paragraph_starts(runs) for runs in texts]
-            sizes = [len(s) for s in starts]
-            own = [runs[s[:, None] + np.arange(_RUNS)] for runs, s in zip(texts, starts) if len(s)]
-            own = np.concatenate(own) if own else np.zeros((0, _RUNS), np.uint64)
+        for batch in _slices(batches):
+            _, own, kinds = zip(*_paragraphs(batch.column(0)))
+            kinds, at = np.unique(np.concatenate(kinds), return_index=True)
+            own = np.concatenate(own)[at]
             keys = np.empty((len(own), BANDS), np.uint64)
             for band in range(BANDS):
                 key = np.full(len(own), band, np.uint64)
                 for factor in _FACTORS[band * ROWS:(band + 1) * ROWS]:
-                    key = mix(key + (own * factor).min(axis=1)) if len(own) else key
+                    key = mix(key + (own * factor).min(axis=1))
                 keys[:, band] = key
-            order = np.arange(1, 2 * _RUNS, 2, dtype=np.uint64)
-            content = mix((own * order).sum(axis=1, dtype=np.uint64))
-            who = pa.array(np.repeat(np.arange(len(texts)), np.array(sizes, int) * BANDS))
-            word = pa.array(np.repeat(np.concatenate(starts or [[]]), BANDS), pa.int32())
-            place = pa.StructArray.from_arrays([batch.column(0).take(who), word], ["doc_id", "word"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), place,
-                 pa.array(np.repeat(content, BANDS).view(np.int64))], ["bucket", "place", "content"])
+                [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(kinds, BANDS))], ["bucket", "kind"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, f"bucket long, place {_PLACE}, content long")
+    return docs.select("text").mapInArrow(rows, "bucket long, kind long")
 
 
-def _shingles(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The sorted shingle hashes, as bytes, of the paragraphs at ``places``."""
+def _with_shingles(docs: DataFrame, families: DataFrame, kinds: DataFrame) -> DataFrame:
+    """``id`` (the kind), ``family`` and ``values``, the sorted shingle hashes as bytes. Each kind
+    is read from the first document that has it."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in _texts(batches):
-            found = [(doc_id, word, distinct(runs[word:word + _RUNS]).tobytes()) for doc_id, runs, words in
-                     zip(batch.column(0).to_pylist(), texts, batch.column(2).to_pylist()) for word in words]
-            ids, words, values = zip(*found) if found else ((), (), ())
-            place = pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(words, pa.int32())],
-                                               ["doc_id", "word"])
-            yield pa.RecordBatch.from_arrays([place, pa.array(values, pa.binary())], ["place", "runs"])
-
-    wanted = places.groupBy("place.doc_id").agg(F.collect_set("place.word").alias("words"))
-    return docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
-        rows, f"place {_PLACE}, runs binary")
-
-
-def paragraph_links(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
-    """Edges (place, first) between paragraphs that are equal or similar enough."""
-    equal, bucket = Window.partitionBy("bucket", "content"), Window.partitionBy("bucket")
-    # Equal paragraphs point at the first of them, and that one at the first of the bucket.
-    met = (paragraph_buckets(docs.where("doc_id is not null"))
-           .withColumn("twin", F.min("place").over(equal))
-           .withColumn("head", F.min("place").over(bucket))
-           .withColumn("same", F.col("place") != F.col("twin"))
-           .withColumn("first", F.when(F.col("same"), F.col("twin")).otherwise(F.col("head")))
-           .where("place != first").select("place", "first", "same").distinct())
-    met = materialize(met)
-    unsure = met.where("not same").select("place", "first")
-    ends = unsure.select("place").unionByName(unsure.select(F.col("first").alias("place"))).distinct()
-    runs = materialize(_shingles(docs, ends))
-
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        pairs = [(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b)]
-        common = np.array([overlap(x, y) for x, y in pairs], int)
-        return pd.Series(100 * common >= percent * (np.array([len(x) + len(y) for x, y in pairs], int) - common))
-
-    near = (unsure.join(runs.withColumnRenamed("runs", "a"), "place")
-            .join(runs.select(F.col("place").alias("first"), F.col("runs").alias("b")), "first")
-            .where(similar("a", "b")).select("place", "first"))
-    return met.where("same").select("place", "first").unionByName(near)
+        for batch in _slices(batches):
+            found = []
+            for (_, own, kinds), wanted in zip(_paragraphs(batch.column(0)), batch.column(1).to_pylist()):
+                family = {w["kind"]: w["family"] for w in wanted}
+                found += [(kind, family.pop(kind), distinct(runs).tobytes())
+                          for kind, runs in zip(kinds.tolist(), own) if kind in family]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*found) if found else ((), (), ()),
+                                                (pa.int64(), pa.int64(), pa.binary()))], ["id", "family", "values"])
+
+    wanted = (families.join(kinds, "kind").groupBy(F.col("low").alias("doc_id"))
+              .agg(F.collect_list(F.struct("kind", "family")).alias("wanted")))
+    return (docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted")
+            .mapInArrow(rows, "id long, family long, values binary"))
+
+
+def _whole(roots: DataFrame) -> DataFrame:
+    """Components with their roots as members."""
+    return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+
+
+def similar_kinds(docs: DataFrame, kinds: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
+    """``node`` and ``root``: components of kinds that are unequal but similar enough. ``kinds``
+    has each kind and ``low``, the first document with it."""
+    posted = kind_buckets(docs)
+    # Kinds are hashes, so the smallest is a random one, and the same in all its buckets.
+    stars = posted.groupBy("bucket").agg(F.min("kind").alias("centre"), F.max("kind").alias("last")).where(
+        "centre != last").select("bucket", "centre")
+    edges = posted.join(stars, "bucket").where("kind != centre").select("kind", "centre")
+    families = _whole(connected_components(edges)).select(F.col("node").alias("kind"), F.col("root").alias("family"))
+    return _whole(connected_components(confirm_links(materialize(_with_shingles(docs, families, kinds)), percent)))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -137,14 +146,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Words are counted from 0 between blanks, and A to Z are folded. Texts under 32 words,
     null or empty ones have no passages. Every shared passage of more than 50 words is found,
-    none under 32. Rows that repeat a doc_id count as one document.
+    none under 32. Rows that repeat a doc_id count as one document, and rows without one are
+    left out.
     """
-    roots = connected_components(paragraph_links(docs))
-    members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-    several = members.groupBy("root").agg(F.max("node.doc_id").alias("last")).where("last != root.doc_id")
-    found = members.join(several, "root").select(
-        "node.doc_id", "node.word", (F.col("node") != F.col("root")).alias("repeat"),
-        F.col("root.doc_id").alias("source"))
+    docs = docs.where("doc_id is not null")
+    kinds = materialize(paragraph_kinds(docs).groupBy("kind").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
+    similar = materialize(similar_kinds(docs, kinds))
+    near = kinds.join(similar, kinds["kind"] == similar["node"])
+    spans = near.groupBy("root").agg(F.min("low").alias("source"), F.max("high").alias("last")).where("source != last")
+    shared = near.join(spans, "root").select("kind", "source").unionByName(
+        kinds.where("low != high").join(similar, kinds["kind"] == similar["node"], "left_anti")
+        .select("kind", F.col("low").alias("source")))
+    found = paragraph_kinds(docs).join(shared, "kind").select(
+        "doc_id", "word", (F.col("doc_id") != F.col("source")).alias("repeat"), "source")
     order = Window.partitionBy("doc_id", "repeat").orderBy("word")
     opens = F.coalesce(F.col("word") > F.lag("word").over(order) + PARAGRAPH_WORDS, F.lit(True))
     return (found.withColumn("opens", opens.cast("int")).withColumn("passage", F.sum("opens").over(order))

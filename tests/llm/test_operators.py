@@ -150,6 +150,16 @@ def test_passages(docs, rows):
             shared[tuple(words[i:i + 51])].add(doc_id)
     assert {i for ids in shared.values() if len(ids) > 1 for i in ids} <= {r.doc_id for r in found}
     assert not {r.doc_id for r in found} & {0, 14, 35, 42, 49, 56}
+    assert all(r.repeat == (r.doc_id != r.source_doc_id) for r in found)
+
+
+def test_similar_passages(spark):
+    passage = _text(random.Random(8), 32).split()
+    # Each text shares 27 of 29 shingles with the next one, and fewer with the others.
+    texts = [" ".join([*passage[:32 - k], *["other"] * k]) for k in range(4)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, texts[3], None])], "doc_id long, text string")
+    found = {(r.doc_id, r.source_doc_id, r.n_words, r.repeat) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(i, 0, 32, i > 0) for i in range(5)}
 
 
 def test_personal_data(spark):
