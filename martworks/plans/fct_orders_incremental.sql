@@ -8,9 +8,10 @@ WITH landed AS (
     SELECT loaded_at, max(ordered_at) AS run_max FROM landed GROUP BY loaded_at
 ), marks AS (
     SELECT loaded_at,
-           max(run_max) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark,
+           CASE WHEN first_value(run_max) OVER earlier IS NOT NULL THEN max(run_max) OVER earlier END AS mark,
            min(loaded_at) OVER () AS first_run
     FROM runs
+    WINDOW earlier AS (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), entering AS (
     SELECT l.* FROM landed l JOIN marks m ON l.loaded_at = m.loaded_at
     WHERE l.loaded_at = m.first_run OR l.ordered_at > m.mark

@@ -45,7 +45,9 @@ def build_incremental_replay(spark: SparkSession, raw_orders: DataFrame,
     runs = landed.groupBy("loaded_at").agg(F.max("ordered_at").alias("run_max"))
     # One row per landing run: the running maximum is a small single-task window.
     earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = runs.select("loaded_at", F.max("run_max").over(earlier).alias("mark"),
+    # A first run without any order time leaves no mark, and no later run gets past that.
+    mark = F.when(F.first("run_max").over(earlier).isNotNull(), F.max("run_max").over(earlier))
+    marks = runs.select("loaded_at", mark.alias("mark"),
                         runs.agg(F.min("loaded_at")).scalar().alias("first_run"))
     entering = (landed.join(marks, "loaded_at", "inner")
                 .where((F.col("loaded_at") == F.col("first_run"))

@@ -116,6 +116,16 @@ def test_closed_form_equals_run_by_run(spark):
     assert normalize_rows(stepwise.collect()) == normalize_rows(closed.collect())
 
 
+def test_first_run_without_times_admits_no_later_run(spark):
+    customers, table = _customers(spark), _table("untimed")
+    rows = [(1, 1, 100, None, h(10)), (2, 1, 100, h(5), h(20)), (3, 2, 100, h(6), h(30))]
+    for landed in range(1, 4):
+        stored = incremental_run(spark, _staged(_orders(spark, rows[:landed])), customers, Warehouse(spark),
+                                 table=table)
+    replay = build_incremental_replay(spark, _orders(spark, rows), customers)
+    assert [r.order_id for r in stored.collect()] == [r.order_id for r in replay.collect()] == [1]
+
+
 def test_interrupted_run_keeps_its_mark(spark):
     wh = Warehouse(spark)
     table = _table("resume")
