@@ -56,7 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each piece of a document with its sequence and its place there."""
+    """Each piece of a document with its token ids, its sequence and its place there."""
     return pack_documents(docs, word_tokenizer_file())
 
 

@@ -281,11 +281,12 @@ def word_tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Tokenise and pack a whole table: one row per piece with its place in a sequence."""
-    return pack(materialize(token_pieces(docs, tokenizer_file)))
+def pack_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = True) -> DataFrame:
+    """Tokenise and pack a whole table: one row per piece with its token ids and its place in a
+    sequence. Without ids, only the layout and the pieces' checksums are returned."""
+    return pack(materialize(token_pieces(docs, tokenizer_file, with_ids=with_ids)))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces in sequences of at most 4096 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), word_tokenizer_file())
+    """The layout of every document's pieces in sequences of at most 4096 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), word_tokenizer_file(), with_ids=False)

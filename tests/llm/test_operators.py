@@ -218,6 +218,20 @@ def test_packing(docs, rows):
     assert sum(len(p) for p in places.values()) == pieces.count()
 
 
+def test_packed_documents_carry_their_tokens(spark):
+    import corpus_pipeline
+    from tokenizers import Tokenizer
+    # Rows of one document that was taken twice, the second time cut short.
+    texts = [(1, "one text that was taken whole"), (1, "one text"), (2, None)]
+    found = corpus_pipeline.pack(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").collect()
+    plain = Tokenizer.from_file(packing.word_tokenizer_file())
+    assert sorted((r.doc_id, r.ids) for r in found) == sorted(
+        (i, plain.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in texts)
+    sequence = [i for r in sorted(found, key=lambda r: r.offset) for i in r.ids]
+    assert {r.sequence_id for r in found} == {0} and all(
+        sequence[r.offset:r.offset + r.length] == r.ids for r in found)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(300, 8))
