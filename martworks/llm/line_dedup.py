@@ -28,8 +28,10 @@ from martworks.llm.tables import read_table
 from martworks.operators.lineage import materialize
 
 EDITS = 2
-#: Shorter lines always stay: headings, brackets and single words repeat in clean text.
+#: Shorter lines go only where they repeat exactly: two edits can make another word of them.
 LEAST_CHARACTERS = 20
+#: Lines without a letter always stay: brackets, rules and numbers repeat in clean text.
+WORDED = r"\p{L}"
 #: Lines behind one key that are compared in one task.
 GROUP_LINES = 4_000
 #: Sets of lines are dealt to one group for so many lines of the corpus.
@@ -170,22 +172,23 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS,
     """``docs`` with every repeated line but the first removed from ``text``, and ``n_lines``
     and ``n_removed`` added. All other columns stay as they are.
 
-    Lines are compared without blanks at their ends; those under ``least_characters`` stay.
-    A null text stays null. Rows that repeat a doc_id count as copies of one document: a line
+    Lines are compared without blanks at their ends. Exact repeats go at any length, those within
+    ``edits`` from ``least_characters`` on; lines without a letter stay. A null text stays null. Rows that repeat a doc_id count as copies of one document: a line
     goes from all of them or from none.
     """
     if least_characters < (edits + 1) ** 2:
         raise ValueError("lines this short can't be cut into segments")
     place = F.struct("doc_id", "line").cast(_PLACE)
     places = (docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line", "text"))
-              .withColumn("text", F.trim("text")).where(F.length("text") >= least_characters)
+              .withColumn("text", F.trim("text")).where(F.regexp_like("text", F.lit(WORDED)))
               .select(F.xxhash64("text").alias("id"), F.xxhash64(F.lit(1), "text").alias("check"),
                       place.alias("place"), "text"))
     # Which lines are equal is told by 128 bits of hash; their texts move only once.
+    long = F.length("text") >= least_characters
     lines = materialize(places.groupBy("id", "check").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies")))
-    texts = places.groupBy("id").agg(F.first("text").alias("text"))
-    roots = connected_components(similar_lines(texts, lines.count(), edits))
+        F.min("place").alias("first"), F.count("*").alias("copies"), F.max(long).alias("long")))
+    texts = places.where(long).groupBy("id").agg(F.first("text").alias("text"))
+    roots = connected_components(similar_lines(texts, lines.where("long").count(), edits))
     near = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     linked = lines.join(near, lines["id"] == near["node"])
     stays = linked.groupBy("root").agg(F.min("first").alias("stays"))

@@ -114,10 +114,17 @@ def test_line_dedup(spark):
     found = {r.doc_id: r for r in line_dedup.dedup_lines(
         spark.createDataFrame(rows, "doc_id long, text string").withColumn("gone", F.lit(1))).collect()}
     assert found[1].text == rows[0][1] and found[1].n_removed == 0
-    assert found[2].text == "short\nits own text, kept as it is"
+    assert found[2].text == "its own text, kept as it is"
     assert (found[3].text, found[4].text, found[5].text, found[6].text) == ("", None, "", "")
 
 
+def test_short_lines_go_only_where_they_repeat_exactly(spark):
+    rows = [(1, "Read more.\n}\n---\n12"), (2, "}\n Read more.\nRead mode.\n---\n12\né"), (3, "é\nRead more.")]
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {
+        1: (rows[0][1], 0), 2: ("}\nRead mode.\n---\n12\né", 1), 3: ("", 2)}
+
+
 def test_mixing(docs, rows):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).cache()
     found = mixing.mix_sources(sized).toPandas()
