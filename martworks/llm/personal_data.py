@@ -35,6 +35,8 @@ _BYTE_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: A word, blanks, and a token with a digit or an at sign.
 CONTEXT = r"(?<![^\s])[^\s0-9@]++\x20++[^\s0-9@]*+[0-9@][^\s]*+"
 
+#: Shorter tokens are not taken for identifiers by their context alone.
+LEAST_TOKEN = 6
 ROUNDS = 3
 #: A pattern reports tokens if it has been seen before this many different seeds, and this
 #: share of its tokens scores as personal data.
@@ -87,24 +89,31 @@ def _valid(kind: str, value: Column) -> Column:
 def _spans_of(text: Column, kind: str) -> Column:
     right = F.filter(find_all(text, PATTERNS[kind]), lambda match: _valid(kind, match["value"]))
     return F.transform(right, lambda match: F.struct(
-        match["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), match["end"].alias("end")))
+        match["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), match["end"].alias("end"),
+        match["value"].alias("value")))
 
 
 def format_spans(text: Column) -> Column:
-    """Spans found by format, as an array of start, kind (its place in KINDS) and end."""
+    """Spans found by format, as an array of start, kind (its place in KINDS), end and value."""
     return F.array_sort(F.concat(*[_spans_of(text, kind) for kind in KINDS]))
 
 
 def _graph(found: DataFrame) -> DataFrame:
-    """One row per context: pattern, token, its place, and the kind of the seed it is part of."""
+    """One row per context: pattern, token, its place, and the kind of the seed that begins in it.
+    A seed is a token as a whole, blanks included; other tokens end at a blank and have at least
+    ``LEAST_TOKEN`` characters."""
     token = F.regexp_replace(F.regexp_extract("c.value", r"\x20([^\x20]+)$", 1), r"[^\w]+$", "")
     start = F.col("c.start") + F.length("c.value") - F.length(F.regexp_extract("c.value", r"\x20([^\x20]+)$", 1))
     rows = found.where(F.size("contexts") > 0).select("doc_id", "spans", F.explode("contexts").alias("c")).select(
         "doc_id", "spans", F.lower(F.regexp_extract("c.value", r"^[^\x20]+", 0)).alias("pattern"),
         token.alias("token"), start.alias("start"), (start + F.length(token)).alias("end"))
-    seed = F.get(
-        F.filter("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"])), F.lit(0))["kind"]
-    return rows.where(F.length("token") >= 6).select("doc_id", "pattern", "token", "start", "end", seed.alias("seed"))
+    span = F.get(F.filter("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"])), F.lit(0))
+    # What stands inside a seed has no context of its own.
+    return (rows.withColumn("span", span)
+            .where(F.when(F.col("span").isNull(), F.length("token") >= LEAST_TOKEN)
+                   .otherwise(F.col("span.start") >= F.col("start")))
+            .select("doc_id", "pattern", F.coalesce("span.value", "token").alias("token"), "start", "end",
+                    F.col("span.kind").alias("seed")))
 
 
 def confident_patterns(graph: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -137,9 +146,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set(F.struct(
                 "start", F.col("kind").alias("kind"), "end")).alias("more")))
     joined = found.alias("f").join(more.withColumnRenamed("doc_id", "id"), F.expr("f.doc_id <=> id"), "left")
-    spans = F.when(F.col("more").isNull(), F.col("spans")).otherwise(
-        F.array_sort(F.concat("spans", "more")))
-    return joined.select("doc_id", F.col("spans").alias("base"), spans.alias("spans"))
+    base = F.transform("spans", lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "more")))
+    return joined.select("doc_id", base.alias("base"), "more").select("doc_id", "base", spans.alias("spans"))
 
 
 def span_text(spans: Column) -> Column:

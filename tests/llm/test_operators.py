@@ -183,6 +183,18 @@ def test_personal_data(spark):
     assert (found[12].base, found[12].spans) == ("", "email:6:14")  # given away by its context
 
 
+def test_personal_data_written_with_blanks_gives_contexts_away(spark):
+    # Invented numbers.
+    texts = [f"reach +1 (407) 555-77{i} now" for i in range(10, 18)] + ["reach zz-99817 now", "reach 12 now"]
+    texts += [f"paid 4111 1111 1111 {n} by" for n in (1111, 1129, 1137, 1145, 1152, 1160)] + ["paid qx_40071 by"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r.doc_id: (r.base, r.spans) for r in found.select(
+        "doc_id", personal_data.span_text(F.col("base")).alias("base"),
+        personal_data.span_text(F.col("spans")).alias("spans")).collect()}
+    assert spans[0] == ("phone:6:23", "phone:6:23")
+    assert (spans[8], spans[9], spans[16]) == (("", "phone:6:14"), ("", ""), ("", "card:5:13"))
+
+
 def test_shards(docs, rows):
     found = sharding.shard_rows(docs.select("doc_id", "text", "shard"), "doc_id", 5).collect()
     slots = defaultdict(list)
