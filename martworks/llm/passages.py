@@ -1,17 +1,18 @@
 """Passages that repeat across documents, wherever they stand in them.
 
-Line breaks don't mark a passage that was pasted into other text, so paragraphs are laid
-by content: of every 20 places where a paragraph of 32 words could start, the one with the
-smallest hash is taken. Two documents that share a passage of more than 50 words thus share
-at least one whole paragraph of it.
-
-Equal paragraphs are one kind, told by a 64-bit hash of their words, and everything up to
-the last step works on kinds. Bands of their MinHash signatures meet in buckets, and each
-bucket links its kinds to its smallest one. Within the families that arise, five-word
-shingles are compared in full; a Jaccard similarity of 0.8 or more makes a link.
-
-Linked kinds form components. Where one spans several documents, the first document keeps
-the passage and the others repeat it; adjoining paragraphs are joined to passages.
+Exact passages. Line breaks don't mark a passage that was pasted into other text, so windows
+are laid by content: of every 20 places where a window of 32 words could start, the one with
+the smallest hash is taken. Two documents that share a passage of more than 50 words thus
+share at least one whole window of it.
+
+Similar paragraphs. A paragraph is what stands between two line breaks. Equal paragraphs are
+one kind, told by a 64-bit hash of their words. Bands of the kinds' MinHash signatures meet in
+buckets, and each bucket links its kinds to its smallest one. Within the families that arise,
+five-word shingles are compared in full; a Jaccard similarity of 0.8 or more makes a link, and
+linked kinds form components.
+
+The first document that has a passage keeps it and the others repeat it; what overlaps or
+adjoins is joined to one passage.
 """
 
 from __future__ import annotations
@@ -30,21 +31,22 @@ from martworks.llm.shingles import TextWords, distinct, mix, run_hashes
 from martworks.llm.tables import read_table
 from martworks.operators.lineage import materialize
 
-PARAGRAPH_WORDS = 32
+#: Words of a window, and of the shortest paragraph that is compared.
+LEAST_WORDS = 32
 #: Every so many possible starts, one is taken: 51 words hold 20 starts of 32 words.
 STARTS = 20
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
-#: At the least similarity, 95 of 100 pairs share a bucket; equal paragraphs always do.
-BANDS, ROWS = 3, 2
+#: At the least similarity, all but 3 in 10,000 pairs share a bucket; equal paragraphs always do.
+BANDS, ROWS = 8, 2
 
-_RUNS = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
+_RUNS = LEAST_WORDS - SHINGLE_WORDS + 1
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDER = np.arange(1, 2 * _RUNS, 2, dtype=np.uint64)
 
 
-def paragraph_starts(runs: np.ndarray) -> np.ndarray:
-    """Places of the paragraphs of a text, given the hashes of its word runs."""
+def window_starts(runs: np.ndarray) -> np.ndarray:
+    """Places of the windows of a text, given the hashes of its word runs."""
     places = len(runs) - _RUNS + 1
     if places < 1:
         return np.zeros(0, np.int64)
@@ -55,14 +57,18 @@ def paragraph_starts(runs: np.ndarray) -> np.ndarray:
     return least[np.append(True, least[1:] != least[:-1])]
 
 
-def _paragraphs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per text: the first words of its paragraphs, their shingle hashes and their kinds."""
+def _text_runs(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Per text the hashes of its word runs; none if it has no window."""
     words = TextWords(texts, fold_case=True)
     for a, b in zip(words.first[:-1], words.first[1:]):
-        runs = run_hashes(words.hashes[a:b], SHINGLE_WORDS) if b - a >= PARAGRAPH_WORDS else words.hashes[:0]
-        starts = paragraph_starts(runs)
-        own = runs[starts[:, None] + np.arange(_RUNS)] if len(starts) else np.zeros((0, _RUNS), np.uint64)
-        yield starts, own, mix((own * _ORDER).sum(axis=1, dtype=np.uint64)).view(np.int64)
+        yield run_hashes(words.hashes[a:b], SHINGLE_WORDS) if b - a >= LEAST_WORDS else words.hashes[:0]
+
+
+def _window_kinds(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the words of each window."""
+    if not len(starts):
+        return np.zeros(0, np.int64)
+    return mix((runs[starts[:, None] + np.arange(_RUNS)] * _ORDER).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,31 +77,84 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield whole.slice(at, 500)
 
 
-def paragraph_kinds(docs: DataFrame) -> DataFrame:
-    """doc_id, ``word`` (the first one's place) and ``kind`` of every paragraph."""
+def window_kinds(docs: DataFrame) -> DataFrame:
+    """doc_id, ``word`` (the first one's place) and ``kind`` of every window."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            starts, _, kinds = zip(*_paragraphs(batch.column(1)))
+            runs = list(_text_runs(batch.column(1)))
+            starts = [window_starts(own) for own in runs]
             who = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(who)), pa.array(np.concatenate(starts), pa.int32()),
-                 pa.array(np.concatenate(kinds))], ["doc_id", "word", "kind"])
+                 pa.array(np.concatenate([_window_kinds(*own) for own in zip(runs, starts)]))],
+                ["doc_id", "word", "kind"])
 
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, word int, kind long")
 
 
+def exact_matches(docs: DataFrame) -> DataFrame:
+    """doc_id, ``word``, ``n_words`` and ``source``, the first document with the same words, of
+    the windows that documents share."""
+    windows = window_kinds(docs)
+    shared = windows.groupBy("kind").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where(
+        "source != last").select("kind", "source")
+    return windows.join(shared, "kind").select("doc_id", "word", F.lit(LEAST_WORDS).alias("n_words"), "source")
+
+
+class _Paragraphs:
+    """The paragraphs of a batch of texts that are long enough: the ``text`` each is in, its first
+    ``word`` there, its ``sizes`` in words and its ``kinds``."""
+
+    def __init__(self, texts: pa.Array):
+        words = TextWords(texts, fold_case=True)
+        text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+        line = np.searchsorted(np.flatnonzero(words.data == 10), words.starts)
+        opens = np.ones(len(text), bool)
+        opens[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
+        starts = np.flatnonzero(opens)
+        sizes = np.diff(np.append(starts, len(text)))
+        self.starts, self.sizes = starts[sizes >= LEAST_WORDS], sizes[sizes >= LEAST_WORDS]
+        self.text = text[self.starts]
+        self.word = self.starts - words.first[self.text]
+        self.runs = run_hashes(words.hashes, SHINGLE_WORDS)
+        self.ends = self.starts + self.sizes - SHINGLE_WORDS + 1
+        # Each run counts by its place in the paragraph.
+        place = np.arange(1, 2 * len(self.runs), 2, dtype=np.uint64)
+        total = self.reduce(np.add, self.runs * place)
+        total -= self.reduce(np.add, self.runs) * (2 * self.starts).astype(np.uint64)
+        self.kinds = mix(total + self.sizes.astype(np.uint64)).view(np.int64)
+
+    def reduce(self, how: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """One value per paragraph from a value per run."""
+        if not len(self.starts):
+            return np.zeros(0, np.uint64)
+        cuts = np.stack([self.starts, self.ends], axis=1).ravel()
+        return how.reduceat(np.append(values, np.uint64(0)), cuts)[::2]
+
+
+def paragraph_kinds(docs: DataFrame) -> DataFrame:
+    """doc_id, ``word`` (the first one's place), ``n_words`` and ``kind`` of every paragraph."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            found = _Paragraphs(batch.column(1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(found.text)), pa.array(found.word, pa.int32()),
+                 pa.array(found.sizes, pa.int32()), pa.array(found.kinds)], ["doc_id", "word", "n_words", "kind"])
+
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, word int, n_words int, kind long")
+
+
 def kind_buckets(docs: DataFrame) -> DataFrame:
     """``bucket`` and ``kind``: a row for each band of every paragraph."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            _, own, kinds = zip(*_paragraphs(batch.column(0)))
-            kinds, at = np.unique(np.concatenate(kinds), return_index=True)
-            own = np.concatenate(own)[at]
-            keys = np.empty((len(own), BANDS), np.uint64)
+            found = _Paragraphs(batch.column(0))
+            kinds, at = np.unique(found.kinds, return_index=True)
+            keys = np.empty((len(kinds), BANDS), np.uint64)
             for band in range(BANDS):
-                key = np.full(len(own), band, np.uint64)
+                key = np.full(len(kinds), band, np.uint64)
                 for factor in _FACTORS[band * ROWS:(band + 1) * ROWS]:
-                    key = mix(key + (own * factor).min(axis=1))
+                    key = mix(key + found.reduce(np.minimum, found.runs * factor)[at])
                 keys[:, band] = key
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(kinds, BANDS))], ["bucket", "kind"])
@@ -108,11 +167,11 @@ def _with_shingles(docs: DataFrame, families: DataFrame, kinds: DataFrame) -> Da
     is read from the first document that has it."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            found = []
-            for (_, own, kinds), wanted in zip(_paragraphs(batch.column(0)), batch.column(1).to_pylist()):
-                family = {w["kind"]: w["family"] for w in wanted}
-                found += [(kind, family.pop(kind), distinct(runs).tobytes())
-                          for kind, runs in zip(kinds.tolist(), own) if kind in family]
+            own, found = _Paragraphs(batch.column(0)), []
+            families = [{w["kind"]: w["family"] for w in wanted} for wanted in batch.column(1).to_pylist()]
+            for text, kind, a, b in zip(own.text.tolist(), own.kinds.tolist(), own.starts, own.ends):
+                if kind in families[text]:
+                    found.append((kind, families[text].pop(kind), distinct(own.runs[a:b]).tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*found) if found else ((), (), ()),
                                                 (pa.int64(), pa.int64(), pa.binary()))], ["id", "family", "values"])
@@ -140,33 +199,45 @@ def similar_kinds(docs: DataFrame, kinds: DataFrame, percent: int = LEAST_PERCEN
     return _whole(connected_components(confirm_links(materialize(_with_shingles(docs, families, kinds)), percent)))
 
 
+def similar_paragraphs(docs: DataFrame) -> DataFrame:
+    """doc_id, ``word``, ``n_words`` and ``source``, the first document with a paragraph that is
+    linked with it, of all paragraphs that are equal or similar across documents."""
+    paragraphs = materialize(paragraph_kinds(docs))
+    kinds = materialize(paragraphs.groupBy("kind").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
+    similar = materialize(similar_kinds(docs, kinds))
+    near = kinds.join(similar, kinds["kind"] == similar["node"])
+    spans = near.groupBy("root").agg(F.min("low").alias("source"), F.max("high").alias("last")).where("source != last")
+    shared = near.join(spans, "root").select("kind", "source").unionByName(
+        kinds.where("low != high").join(similar, kinds["kind"] == similar["node"], "left_anti")
+        .select("kind", F.col("low").alias("source")))
+    return paragraphs.join(shared, "kind").select("doc_id", "word", "n_words", "source")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per passage that stands in several documents: doc_id, first_word, n_words,
     ``repeat`` (false where it stays) and source_doc_id, the first document that has it.
 
     Words are counted from 0 between blanks, and A to Z are folded. Texts under 32 words,
-    null or empty ones have no passages. Every shared passage of more than 50 words is found,
-    none under 32. Rows that repeat a doc_id count as one document, and rows without one are
-    left out.
+    null or empty ones have no passages. Every shared passage of more than 50 words is found, and
+    every paragraph of 32 words or more that is equal or similar to one of
+    another document; nothing under 32 words is. Rows that repeat a doc_id count as one
+    document, and rows without one are left out.
     """
     docs = docs.where("doc_id is not null")
-    kinds = materialize(paragraph_kinds(docs).groupBy("kind").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
-    similar = materialize(similar_kinds(docs, kinds))
-    near = kinds.join(similar, kinds["kind"] == similar["node"])
-    spans = near.groupBy("root").agg(F.min("low").alias("source"), F.max("high").alias("last")).where("source != last")
-    shared = near.join(spans, "root").select("kind", "source").unionByName(
-        kinds.where("low != high").join(similar, kinds["kind"] == similar["node"], "left_anti")
-        .select("kind", F.col("low").alias("source")))
-    found = paragraph_kinds(docs).join(shared, "kind").select(
-        "doc_id", "word", (F.col("doc_id") != F.col("source")).alias("repeat"), "source")
-    order = Window.partitionBy("doc_id", "repeat").orderBy("word")
-    opens = F.coalesce(F.col("word") > F.lag("word").over(order) + PARAGRAPH_WORDS, F.lit(True))
-    return (found.withColumn("opens", opens.cast("int")).withColumn("passage", F.sum("opens").over(order))
-            .groupBy("doc_id", "repeat", "passage")
-            .agg(F.min("word").alias("first_word"), (F.max("word") - F.min("word") + PARAGRAPH_WORDS).alias("n_words"),
-                 F.min("source").alias("source_doc_id"))
-            .select("doc_id", "first_word", "n_words", "repeat", "source_doc_id"))
+    found = exact_matches(docs).unionByName(similar_paragraphs(docs)).select(
+        "doc_id", "word", (F.col("word") + F.col("n_words")).alias("end"),
+        (F.col("doc_id") != F.col("source")).alias("repeat"), "source")
+    order = Window.partitionBy("doc_id", "repeat").orderBy("word", "end")
+    opens = F.coalesce(F.col("word") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    passages = (found.withColumn("opens", opens.cast("int")).withColumn("passage", F.sum("opens").over(
+                    order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .groupBy("doc_id", "repeat", "passage")
+                .agg(F.min("word").alias("first_word"), F.max("end").alias("end"), F.min("source").alias("source_doc_id")))
+    # What a document repeats as part of a longer passage doesn't stay there.
+    covered = F.max(F.when(F.col("repeat"), F.col("end"))).over(Window.partitionBy("doc_id").orderBy("first_word"))
+    return (passages.withColumn("covered", covered).where("repeat or covered is null or covered < end")
+            .select("doc_id", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "repeat",
+                    "source_doc_id"))
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:

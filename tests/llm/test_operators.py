@@ -169,6 +169,18 @@ def test_similar_passages(spark):
     assert found == {(i, 0, 32, i > 0) for i in range(5)}
 
 
+def test_similar_paragraphs_link_whatever_words_differ(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(0, 120, 2):
+        words = _text(rng, 60).split()
+        changed = [*words[:30], "changed", *words[31:]]
+        rows += [(i, f"{_text(rng, 9)}\n{' '.join(words)}"), (i + 1, f"{' '.join(changed)}\n{_text(rng, 40)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {tuple(r) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(i, 0 if i % 2 else 9, 60, i % 2 == 1, i - i % 2) for i in range(120)}
+
+
 def test_personal_data(spark):
     # Invented addresses and numbers.
     texts = ["write to a.b@mail.example.com or +1 (649) 555-1648.", "é 4111 1111 1111 1111, 10.0.0.256, 10.0.0.25 x", None, ""]
