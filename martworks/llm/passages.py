@@ -3,7 +3,9 @@
 Exact passages. Line breaks don't mark a passage that was pasted into other text, so windows
 are laid by content: of every 20 places where a window of 32 words could start, the one with
 the smallest hash is taken. Two documents that share a passage of more than 50 words thus
-share at least one whole window of it.
+share at least one whole window of it, and one within 19 words of any other window of the
+passage. Around the shared windows all others are then compared too, which gives the passage
+its full extent, to the word.
 
 Similar paragraphs. A paragraph is what stands between two line breaks. Equal paragraphs are
 one kind, told by a 64-bit hash of their words. Bands of the kinds' MinHash signatures meet in
@@ -92,13 +94,52 @@ def window_kinds(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, word int, kind long")
 
 
+def _around(kept: np.ndarray, repeated: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
+    """All starts less than ``STARTS`` from a shared window, and whether each can widen a passage:
+    those between two close windows of one passage can't."""
+    near, asked = np.zeros(places, bool), np.zeros(places, bool)
+    reach = np.arange(1, STARTS)
+    for words in (kept, repeated):
+        words = np.sort(words[words < places])
+        if len(words):
+            apart = np.diff(words) > STARTS
+            before = (words[np.append(True, apart)][:, None] - reach).ravel()
+            after = (words[np.append(apart, True)][:, None] + reach).ravel()
+            asked[words] = asked[before[before >= 0]] = asked[after[after < places]] = True
+            for some in (words[:, None] - reach, words[:, None] + reach):
+                near[some[(some >= 0) & (some < places)]] = True
+    starts = np.flatnonzero(near | asked)
+    return starts, asked[starts]
+
+
 def exact_matches(docs: DataFrame) -> DataFrame:
     """doc_id, ``word``, ``n_words`` and ``source``, the first document with the same words, of
-    the windows that documents share."""
+    windows that together cover all passages shared by documents."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            found = []
+            for runs, kept, repeated in zip(_text_runs(batch.column(1)), *(c.to_pylist() for c in batch.columns[2:])):
+                starts, asked = _around(np.array(kept, np.int64), np.array(repeated, np.int64),
+                                        max(0, len(runs) - _RUNS + 1))
+                found.append((starts, _window_kinds(runs, starts), asked))
+            who = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+            starts, kinds, asked = (np.concatenate(c) for c in zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(who)), pa.array(starts, pa.int32()), pa.array(kinds), pa.array(asked)],
+                ["doc_id", "word", "kind", "asked"])
+
+    def shared(windows: DataFrame) -> DataFrame:
+        return windows.groupBy("kind").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where(
+            "source != last").select("kind", "source")
+
     windows = window_kinds(docs)
-    shared = windows.groupBy("kind").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where(
-        "source != last").select("kind", "source")
-    return windows.join(shared, "kind").select("doc_id", "word", F.lit(LEAST_WORDS).alias("n_words"), "source")
+    places = materialize(windows.join(shared(windows), "kind").groupBy("doc_id").agg(
+        F.collect_set(F.expr("if(doc_id = source, word, null)")).alias("kept"),
+        F.collect_set(F.expr("if(doc_id = source, null, word)")).alias("repeated")))
+    around = docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "text", "kept", "repeated").mapInArrow(
+        rows, "doc_id long, word int, kind long, asked boolean")
+    return around.where("asked").join(shared(around), "kind").select(
+        "doc_id", "word", F.lit(LEAST_WORDS).alias("n_words"), "source")
 
 
 class _Paragraphs:
@@ -218,8 +259,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``repeat`` (false where it stays) and source_doc_id, the first document that has it.
 
     Words are counted from 0 between blanks, and A to Z are folded. Texts under 32 words,
-    null or empty ones have no passages. Every shared passage of more than 50 words is found, and
-    every paragraph of 32 words or more that is equal or similar to one of
+    null or empty ones have no passages. Every shared passage of more than 50 words is found in
+    its full extent, and every paragraph of 32 words or more that is equal or similar to one of
     another document; nothing under 32 words is. Rows that repeat a doc_id count as one
     document, and rows without one are left out.
     """

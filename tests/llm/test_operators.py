@@ -181,6 +181,18 @@ def test_similar_paragraphs_link_whatever_words_differ(spark):
     assert found == {(i, 0 if i % 2 else 9, 60, i % 2 == 1, i - i % 2) for i in range(120)}
 
 
+def test_exact_passages_have_their_full_extent(spark):
+    rng = random.Random(10)
+    rows, expected = [], set()
+    for i in range(0, 60, 2):
+        shared, before, after = _text(rng, 51 + i), 5 + i, 25
+        rows += [(i, f"{_text(rng, before)} start {shared} end {_text(rng, after)}"),
+                 (i + 1, f"{_text(rng, after)} begin {shared} stop {_text(rng, before)}")]
+        expected |= {(i, before + 1, 51 + i, False, i), (i + 1, after + 1, 51 + i, True, i)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in passages.repeated_passages(docs).collect()} == expected
+
+
 def test_personal_data(spark):
     # Invented addresses and numbers.
     texts = ["write to a.b@mail.example.com or +1 (649) 555-1648.", "é 4111 1111 1111 1111, 10.0.0.256, 10.0.0.25 x", None, ""]
