@@ -54,9 +54,9 @@ def fragment_keys(values: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a sorted set of hashes. Two different sets whose intersection is at least
     ``percent`` of their union have a key in common.
 
-    A set is keyed in the class of its own size and in that of its largest partner. Within a
-    class, fragments outnumber the differences that two similar sets can have, by a few more
-    than that. A set with so many empty fragments that they alone could be the equal ones is
+    A set is keyed in the class of its own size and in that of its smallest partner. Within a
+    class, fragments outnumber the differences that a set and a similar, larger one can have, by
+    a few more than that. A set with so many empty fragments that they alone could be the equal ones is
     also keyed by its first n-grams.
     """
     size = len(values)
@@ -64,8 +64,8 @@ def fragment_keys(values: np.ndarray, percent: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values))])
     found = []
-    for end in {_class_end(size, percent), _class_end(size * 100 // percent, percent)}:
-        differences = 2 * (end - 1) * (100 - percent) // (100 + percent)
+    for end in {_class_end(size, percent), _class_end(-(-size * percent // 100), percent)}:
+        differences = (end - 1) * (100 - percent) // percent
         spare = differences // 16
         count = differences + 1 + spare
         cuts = _fragments(values, count)
