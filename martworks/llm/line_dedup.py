@@ -34,6 +34,9 @@ LEAST_CHARACTERS = 20
 WORDED = r"\p{L}"
 #: Lines behind one key that are compared in one task.
 GROUP_LINES = 4_000
+#: Up to so many lines behind one key are compared pair by pair, many keys at a time.
+PAIRED_LINES = 64
+PAIRS_AT_A_TIME = 1 << 17
 #: Sets of lines are dealt to one group for so many lines of the corpus.
 LINES_PER_GROUP = 10_000
 
@@ -58,7 +61,7 @@ def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
     and a probe for each substring that another line's segment can be. Lines must have at
     least (edits + 1) squared characters."""
     own = [(0, i, 0) for i in range(edits + 1)]
-    shifts = own + segment_shifts(edits)
+    shifts = own + [place for place in segment_shifts(edits) if place not in own]
 
     def keys(texts: list[str]) -> np.ndarray:
         sizes = np.array([len(t) for t in texts])
@@ -107,10 +110,29 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _letters(texts: list[str]) -> np.ndarray:
     """How often each of 64 classes of characters occurs. An edit changes two counts at most."""
-    sizes = [len(t) for t in texts]
-    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4") % 64
-    rows = np.repeat(np.arange(len(texts)), sizes)
-    return np.bincount(rows * 64 + codes, minlength=64 * len(texts)).reshape(-1, 64).astype(np.int32)
+    out = np.empty((len(texts), 64), np.int32)
+    for low in range(0, len(texts), 1000):
+        some = texts[low:low + 1000]
+        codes = np.frombuffer("".join(some).encode("utf-32-le", "surrogatepass"), "<u4") % 64
+        rows = np.repeat(np.arange(len(some)), [len(t) for t in some])
+        out[low:low + 1000] = np.bincount(rows * 64 + codes, minlength=64 * len(some)).reshape(-1, 64)
+    return out
+
+
+def paired_lines(texts: list[str], starts: np.ndarray, sizes: np.ndarray, edits: int) -> Iterator[np.ndarray]:
+    """All pairs within ``edits`` of each other in the sets that begin at ``starts``."""
+    letters = _letters(texts)
+    for size in np.unique(sizes):
+        a, b = np.triu_indices(size, 1)
+        same = starts[sizes == size]
+        step = max(1, PAIRS_AT_A_TIME // len(a))
+        for low in range(0, len(same), step):
+            first = same[low:low + step, None]
+            i, j = (first + a).ravel(), (first + b).ravel()
+            near = np.abs(letters[i] - letters[j]).sum(axis=1) <= 2 * edits
+            i, j = i[near], j[near]
+            near = within([texts[x] for x in i], [texts[x] for x in j], edits)
+            yield np.stack([i[near], j[near]], axis=1)
 
 
 def linked_lines(texts: list[str], edits: int) -> list[tuple[int, int]]:
@@ -134,8 +156,8 @@ def similar_lines(lines: DataFrame, total: int, edits: int = EDITS) -> DataFrame
     """Edges (a, b) that join all lines within ``edits`` of each other to components.
 
     ``lines`` has ``id``, a 64-bit hash of the text, and ``text``; each line once, partitioned
-    by id. Lines that share a key are compared within a task, which returns an edge per line
-    and not a pair for every two. More than ``GROUP_LINES`` behind one key are cut into
+    by id. Lines that share a key are compared within a task, which for a crowded key returns an
+    edge per line and not a pair for every two. More than ``GROUP_LINES`` behind one key are cut into
     blocks, and each two blocks meet in a task. ``total`` is the number of lines.
     """
     groups = max(32, total // LINES_PER_GROUP)
@@ -154,12 +176,12 @@ def similar_lines(lines: DataFrame, total: int, edits: int = EDITS) -> DataFrame
         sets, ids, texts = rows["set"].to_numpy(), rows["id"].to_numpy(), rows["text"].tolist()
         cuts = np.flatnonzero(sets[1:] != sets[:-1]) + 1
         starts, ends = np.append(0, cuts), np.append(cuts, len(ids))
-        edges, twos = [], starts[ends - starts == 2]
-        edges += [(i, i + 1) for i in twos[within([texts[i] for i in twos], [texts[i + 1] for i in twos], edits)]]
+        few = (ends - starts > 1) & (ends - starts <= PAIRED_LINES)
+        found = list(paired_lines(texts, starts[few], (ends - starts)[few], edits))
         for a, b in zip(starts, ends):
-            if b - a > 2:
-                edges += [(a + i, a + j) for i, j in linked_lines(texts[a:b], edits)]
-        found = np.array(edges, np.int64).reshape(-1, 2)
+            if b - a > PAIRED_LINES:
+                found.append(np.array(linked_lines(texts[a:b], edits), np.int64).reshape(-1, 2) + a)
+        found = np.concatenate(found or [np.zeros((0, 2), np.int64)])
         return pd.DataFrame({"a": ids[found[:, 0]], "b": ids[found[:, 1]]}).drop_duplicates()
 
     tasks = F.pmod("set", F.lit(groups)).alias("task")
@@ -173,14 +195,15 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS,
     and ``n_removed`` added. All other columns stay as they are.
 
     Lines are compared without blanks at their ends. Exact repeats go at any length, those within
-    ``edits`` from ``least_characters`` on; lines without a letter stay. A null text stays null. Rows that repeat a doc_id count as copies of one document: a line
-    goes from all of them or from none.
+    ``edits`` from ``least_characters`` on; lines without a letter stay. A null text stays null.
+    Rows that repeat a doc_id count as copies of one document: a line goes from all of them or
+    from none.
     """
     if least_characters < (edits + 1) ** 2:
         raise ValueError("lines this short can't be cut into segments")
     place = F.struct("doc_id", "line").cast(_PLACE)
     places = (docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line", "text"))
-              .withColumn("text", F.trim("text")).where(F.regexp_like("text", F.lit(WORDED)))
+              .withColumn("text", F.btrim("text", F.lit(" \t\n\v\f\r"))).where(F.regexp_like("text", F.lit(WORDED)))
               .select(F.xxhash64("text").alias("id"), F.xxhash64(F.lit(1), "text").alias("check"),
                       place.alias("place"), "text"))
     # Which lines are equal is told by 128 bits of hash; their texts move only once.
@@ -197,17 +220,16 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS,
         lines.where("copies > 1").join(near, lines["id"] == near["node"], "left_anti")
         .select("id", "check", F.col("first").alias("stays")))
     gone = (places.select("id", "check", "place").join(groups, ["id", "check"]).where("place != stays")
-            .groupBy("place.doc_id").agg(F.collect_set("place.line").alias("_gone")))
-    before = _lines(F.col("text"))
-    after = F.expr("array_except(sequence(0, _n - 1), _gone)")
-    found = (docs.drop("n_lines", "n_removed").alias("d")
-             .join(gone.withColumnRenamed("doc_id", "_gone_id"), F.expr("d.doc_id <=> _gone_id"), "left")
-             .withColumn("_n", F.size(before)))
+            .groupBy("place.doc_id").agg(F.collect_set("place.line").alias("lines")).alias("gone"))
+    own = docs.alias("own")
+    text, removed = F.col("own.text"), F.col("gone.lines")
+    before = _lines(text)
+    after = F.array_except(F.sequence(F.lit(0), F.size(before) - 1), removed)
     kept = F.array_join(F.transform(after, lambda i: F.get(before, i)), "\n")
-    columns = [F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text")
-               if c == "text" else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return found.select(*columns, F.col("_n").alias("n_lines"),
-                        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
+    columns = [F.when(removed.isNull(), text).otherwise(kept).alias("text") if c == "text"
+               else F.col(f"own.`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed")]
+    return own.join(gone, F.col("own.doc_id").eqNullSafe(F.col("gone.doc_id")), "left").select(
+        *columns, F.size(before).alias("n_lines"), F.coalesce(F.size(removed), F.lit(0)).alias("n_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

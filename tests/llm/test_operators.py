@@ -125,6 +125,39 @@ def test_short_lines_go_only_where_they_repeat_exactly(spark):
         1: (rows[0][1], 0), 2: ("}\nRead mode.\n---\n12\né", 1), 3: ("", 2)}
 
 
+def test_line_dedup_against_all_pairs(spark, monkeypatch):
+    rng = random.Random(9)
+    texts = [_text(rng, rng.randint(4, 9)) for _ in range(25)]
+    for _ in range(150):  # chains of edits, up to two a step
+        line = list(rng.choice(texts))
+        for _ in range(rng.randint(0, 2)):
+            line[rng.randrange(len(line))] = rng.choice(["", "x", "éé"])
+        texts.append("".join(line))
+    lines = [(i % 60, t + rng.choice(["", "\r", " \t"])) for i, t in enumerate(texts)]
+    docs = {d: [t for e, t in lines if e == d] for d in range(60)}
+    flat = [(d, t.strip()) for d in docs for t in docs[d]]
+    root = list(range(len(flat)))
+    near = [[a, b] for a in range(len(flat)) for b in range(a) if flat[a][1] == flat[b][1] or (
+        min(len(flat[a][1]), len(flat[b][1])) >= 20 and within([flat[a][1]], [flat[b][1]], 2)[0])]
+    for _ in flat:
+        before = list(root)
+        for a, b in near:
+            root[a] = root[b] = min(root[a], root[b])
+        if before == root:
+            break
+    expected = defaultdict(list)
+    for i, (d, t) in enumerate(flat):
+        if root[i] == i:
+            expected[d].append(t)
+    made = spark.createDataFrame([(d, "\n".join(t), 77, 5) for d, t in docs.items()],
+                                 "doc_id long, text string, _n int, lines int")
+    for most in (64, 2):
+        monkeypatch.setattr(line_dedup, "PAIRED_LINES", most)
+        found = line_dedup.dedup_lines(made).collect()
+        assert {r.doc_id: [t.strip() for t in r.text.split("\n") if t] for r in found} == {d: expected[d] for d in docs}
+        assert all((r._n, r.lines) == (77, 5) for r in found)
+
+
 def test_mixing(docs, rows):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).cache()
     found = mixing.mix_sources(sized).toPandas()
