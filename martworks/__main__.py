@@ -1,7 +1,10 @@
 """Command line: run the warehouse jobs against a folder of raw feeds.
 
     python -m martworks refresh --raw /data/landing [--scope all|staging|marts]
-    python -m martworks incremental --raw /data/landing [--run-key 2026-01-02]
+    python -m martworks next-refresh --raw /data/landing
+    python -m martworks check [--layer all|staging|marts]
+    python -m martworks freshness --raw /data/landing [--as-of 2026-01-02T00:00:00]
+    python -m martworks incremental --raw /data/landing
     python -m martworks snapshots --raw /data/landing
     python -m martworks stream-orders --landing /data/landing/orders --raw /data/landing
     python -m martworks stream-profile --landing /data/landing/profile_log
@@ -13,9 +16,10 @@ The session comes from the usual Spark configuration (``spark-submit`` options o
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
-from martworks.plans import incremental, refresh, snapshots
+from martworks.plans import incremental, quality, refresh, snapshots
 from martworks.plans.staging import stage_from_dir
 from martworks.plans.warehouse import SNAPSHOTS, Warehouse
 from martworks.session import build_session, job_dir
@@ -30,9 +34,17 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--raw", required=True)
     p.add_argument("--scope", choices=refresh.SCOPES, default="all")
     p.add_argument("--target", default="dev")
+    p = sub.add_parser("next-refresh", help="refresh the standing warehouse, loading only new orders")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--target", default="dev")
+    p = sub.add_parser("check", help="run the declared checks on the warehouse as it stands")
+    p.add_argument("--layer", choices=refresh.SCOPES, default="all")
+    p.add_argument("--target", default="dev")
+    p = sub.add_parser("freshness", help="age of the newest row of each timed raw feed")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--as-of", type=dt.datetime.fromisoformat, default=None, help="now, if not given")
     p = sub.add_parser("incremental", help="one incremental run of the order fact")
     p.add_argument("--raw", required=True)
-    p.add_argument("--run-key", default=None)
     p = sub.add_parser("snapshots", help="apply the profile extracts taken since the last run")
     p.add_argument("--raw", required=True)
     p = sub.add_parser("stream-orders", help="upsert landing order files into the fact")
@@ -47,10 +59,18 @@ def main(argv: list[str] | None = None) -> int:
         built, checks = refresh.refresh_warehouse(spark, args.raw, args.scope, args.target)
         built.show(truncate=False)
         checks.where("status <> 'pass'").show(100, truncate=False)
+    elif args.command == "next-refresh":
+        changes, checks = refresh.refresh_standing_warehouse(spark, args.raw, args.target)
+        changes.show(truncate=False)
+        checks.where("status <> 'pass'").show(100, truncate=False)
+    elif args.command == "check":
+        refresh.check_standing_warehouse(spark, args.layer, args.target).show(100, truncate=False)
+    elif args.command == "freshness":
+        quality.source_freshness(spark, args.raw, args.as_of or dt.datetime.now()).show(truncate=False)
     elif args.command == "incremental":
         out = incremental.incremental_run(
             spark, stage_from_dir(spark, args.raw, "stg_orders"),
-            stage_from_dir(spark, args.raw, "stg_customers"), run_key=args.run_key)
+            stage_from_dir(spark, args.raw, "stg_customers"))
         print(f"{out.count()} rows in the incremental order fact")
     elif args.command == "snapshots":
         warehouse = snapshots.apply_new_extracts(
@@ -59,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "stream-orders":
         tables = order_stream_tables(Warehouse(spark))
         run_orders_upsert_stream(spark, args.landing,
-                                 stage_from_dir(spark, args.raw, "stg_customers"),
+                                 lambda: stage_from_dir(spark, args.raw, "stg_customers"),
                                  job_dir(spark, "streams", "orders"), tables,
                                  available_now=False).awaitTermination()
     elif args.command == "stream-profile":

@@ -16,7 +16,7 @@ again in a later run. Tests check the closed form against run-by-run replays.
 
 from __future__ import annotations
 
-import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from martworks.functions.expressions import ntz_literal
 from martworks.operators.filters import after_mark
+from martworks.operators.lineage import materialize
 from martworks.operators.merge import delete_insert
 from martworks.plans.marts import FCT_ORDERS_COLUMNS, build_fct_orders
 from martworks.plans.orders import staged_landed_orders
@@ -76,22 +77,29 @@ FCT_SCHEMA = T.StructType([
 _SPEC_PREFIX = "order_id range "
 
 
+@dataclass(frozen=True)
+class RunCounts:
+    """What a run did to the stored table."""
+
+    rows_before: int
+    row_count: int
+    inserted_rows: int
+    deleted_rows: int
+
+
 class IncrementalFact:
     """The incrementally maintained order fact, stored in order-id range buckets.
 
-    A run deletes and inserts only in the buckets its batch touches; an existing
-    table keeps the bucket width it was created with. Its high-water
-    mark is written to a run log before any bucket is switched; a run repeated after
-    an interruption reuses that mark, so buckets already switched cannot raise the
-    mark and hide the rest of the batch. A finished run repeated finds an empty batch.
+    A run deletes and inserts only in the buckets its batch touches, and all of them change in
+    one step; an existing table keeps the bucket width it was created with. A run that fails
+    leaves the table as it was, so repeating it resumes from there. A finished run repeated
+    finds an empty batch.
     """
 
     def __init__(self, warehouse: Warehouse, schema: str | None = MARTS,
                  table: str = INCREMENTAL_TABLE, bucket_width: int = DEFAULT_BUCKET_WIDTH):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.schema = schema
-        self.log_table = f"{table}_runs"
         probe = BucketedTable(warehouse, schema, table, FCT_SCHEMA, None)
         stored = probe.stored_spec()
         if stored and stored.startswith(_SPEC_PREFIX):
@@ -104,63 +112,37 @@ class IncrementalFact:
         self.store = BucketedTable(warehouse, schema, table, FCT_SCHEMA, bucket,
                                    spec=f"{_SPEC_PREFIX}{bucket_width}")
 
-    def rows(self) -> DataFrame:
-        return self.store.read().select(*FCT_ORDERS_COLUMNS)
+    def rows(self, run: int | None = None) -> DataFrame:
+        """The stored rows, now or as they were after an earlier run (numbered from 1)."""
+        return self.store.read(run).select(*FCT_ORDERS_COLUMNS)
 
     def replace_all(self, df: DataFrame) -> DataFrame:
-        """Make ``df`` the whole table (a full refresh); the run log starts over."""
-        self.store.drop()
-        if self.warehouse.exists(self.schema, self.log_table):
-            self.spark.sql(f"DROP TABLE {self.warehouse.qualified(self.schema, self.log_table)}")
+        """Make ``df`` the whole table (a full refresh)."""
         self.store.replace_buckets(self.store.with_bucket(df.select(*FCT_ORDERS_COLUMNS)), None)
         return self.rows()
 
-    def _last_run(self):
-        if not self.warehouse.exists(self.schema, self.log_table):
-            return None
-        return (self.warehouse.table(self.schema, self.log_table)
-                .orderBy(F.col("seq").desc()).first())
-
-    def _log(self, run_key: str, mark, state: str) -> None:
-        last = self._last_run()
-        seq = 0 if last is None else last.seq + 1
-        entry = self.spark.createDataFrame(
-            [(seq, run_key, mark, state)],
-            "seq bigint, run_key string, mark timestamp_ntz, state string")
-        if last is not None:
-            entry = self.warehouse.table(self.schema, self.log_table).unionByName(entry)
-        self.warehouse.write_table(self.schema, self.log_table, entry)
-
-    def run(self, enriched: DataFrame, run_key: str) -> DataFrame:
+    def run(self, enriched: DataFrame) -> RunCounts:
         """Apply one run of enriched orders (all orders landed so far)."""
-        stored = self.rows()
-        if stored.isEmpty():
-            return self.replace_all(enriched)
-        last = self._last_run()
-        if last is not None and last.state == "started":
-            mark = last.mark
-        else:
-            mark = stored.agg(F.max("ordered_at")).first()[0]
-        self._log(run_key, mark, "started")
-        if mark is not None:
-            batch = self.store.with_bucket(
-                after_mark(enriched, "ordered_at", ntz_literal(mark))
-                .select(*FCT_ORDERS_COLUMNS)).persist()
-            try:
-                touched = self.store.touched(batch)
-                if touched:
-                    current = self.store.read_buckets(touched)
-                    merged = delete_insert(current, batch, "order_id")
-                    self.store.replace_buckets(merged, touched)
-            finally:
-                batch.unpersist()
-        self._log(run_key, mark, "done")
-        return self.rows()
+        before, mark = self.rows().agg(F.count(F.lit(1)), F.max("ordered_at")).first()
+        if not before:
+            count = self.replace_all(enriched).count()
+            return RunCounts(0, count, count, 0)
+        if mark is None:
+            return RunCounts(before, before, 0, 0)
+        # Stored once: its buckets, its size and the merge all read it.
+        batch = materialize(self.store.with_bucket(
+            after_mark(enriched, "ordered_at", ntz_literal(mark)).select(*FCT_ORDERS_COLUMNS)))
+        touched = self.store.touched(batch)
+        if not touched:
+            return RunCounts(before, before, 0, 0)
+        self.store.replace_buckets(delete_insert(self.store.read_buckets(touched), batch, "order_id"), touched)
+        inserted, after = batch.count(), self.rows().count()
+        return RunCounts(before, after, inserted, before + inserted - after)
 
 
 def incremental_run(spark: SparkSession, staged_orders: DataFrame, customers: DataFrame,
                     warehouse: Warehouse | None = None, schema: str | None = MARTS,
-                    table: str = INCREMENTAL_TABLE, run_key: str | None = None) -> DataFrame:
+                    table: str = INCREMENTAL_TABLE) -> DataFrame:
     """One incremental run against the published table.
 
     A missing or empty table becomes the full enriched result. Otherwise the orders
@@ -168,8 +150,8 @@ def incremental_run(spark: SparkSession, staged_orders: DataFrame, customers: Da
     id (delete, then insert every batch row); see :class:`IncrementalFact`.
     """
     fact = IncrementalFact(warehouse or Warehouse(spark), schema, table)
-    enriched = build_fct_orders(staged_orders, customers)
-    return fact.run(enriched, run_key or dt.datetime.now().isoformat())
+    fact.run(build_fct_orders(staged_orders, customers))
+    return fact.rows()
 
 
 def fct_orders_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:

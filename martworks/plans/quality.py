@@ -94,8 +94,8 @@ def check_suite(tables: dict[str, DataFrame], checks: list[Check] | None = None)
     return run_checks(tables, checks or declared_checks())
 
 
-def store_check_results(warehouse: Warehouse, results: DataFrame) -> DataFrame:
-    return warehouse.write_table(AUDIT, "check_results", results)
+def store_check_results(warehouse: Warehouse, results: DataFrame, table: str = "check_results") -> DataFrame:
+    return warehouse.write_table(AUDIT, table, results)
 
 
 # -- single checks as queries ------------------------------------------------------------

@@ -34,21 +34,24 @@ def build_marts(warehouse: Warehouse, staged: dict[str, DataFrame],
                 marts_schema: str | None = MARTS) -> dict[str, DataFrame]:
     """Write the four mart tables from the staging models; the incremental fact is
     rebuilt in full (a full refresh)."""
-    orders = staged["stg_orders"]
-    customers = staged["stg_customers"]
-    fct = build_fct_orders(orders, customers)
-    written_fct = warehouse.write_table(marts_schema, "fct_orders", fct)
-    out = {
-        "fct_orders": written_fct,
+    marts = _build_full_marts(warehouse, staged, marts_schema)
+    # A full refresh of the incremental fact equals the full fact: copy its files.
+    marts[INCREMENTAL_TABLE] = IncrementalFact(warehouse, marts_schema).replace_all(marts["fct_orders"])
+    return marts
+
+
+def _build_full_marts(warehouse: Warehouse, staged: dict[str, DataFrame],
+                      marts_schema: str | None) -> dict[str, DataFrame]:
+    """The mart tables that every refresh builds anew."""
+    orders, customers = staged["stg_orders"], staged["stg_customers"]
+    return {
+        "fct_orders": warehouse.write_table(marts_schema, "fct_orders", build_fct_orders(orders, customers)),
         "dim_customers": warehouse.write_table(marts_schema, "dim_customers",
                                                build_dim_customers(customers, orders)),
-        # A full refresh of the incremental fact equals the full fact: copy its files.
-        INCREMENTAL_TABLE: IncrementalFact(warehouse, marts_schema).replace_all(written_fct),
         SCD2_TABLE: warehouse.write_table(
             marts_schema, SCD2_TABLE, build_profile_scd2(staged["stg_customer_profile_history"]),
             sort_within=["customer_id", "dbt_valid_from"]),
     }
-    return out
 
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str, scope: str = "all",
@@ -84,6 +87,68 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, scope: str = "all",
     return report, results
 
 
+def _standing_objects(warehouse: Warehouse, staging_schema: str | None,
+                      marts_schema: str | None) -> dict[str, tuple[str, DataFrame]]:
+    """Layer and rows of every published object that exists."""
+    named = [(name, "staging", staging_schema) for name in STAGING_MODELS] + [
+        (name, "marts", marts_schema) for name in MART_MODELS]
+    return {name: (layer, warehouse.table(schema, name)) for name, layer, schema in named
+            if warehouse.exists(schema, name)}
+
+
+def refresh_standing_warehouse(spark: SparkSession, raw_dir: str, target: str = "dev",
+                               staging_schema: str | None = STAGING,
+                               marts_schema: str | None = MARTS) -> tuple[DataFrame, DataFrame]:
+    """The recurring refresh: views and full tables are built anew, and the incremental fact
+    takes one run, which loads only orders past its high-water mark. It is built in full only
+    where it is missing or empty.
+
+    Returns ``(report, checks)``: per object its rows before and after, with the rows inserted
+    into and deleted from the incremental fact, and the stored check results.
+    """
+    wh = Warehouse(spark, target=target)
+    # Counted before anything is replaced: one small row per object.
+    standing = {name: df for name, (_, df) in _standing_objects(wh, staging_schema, marts_schema).items()}
+    before = {r.table_name: r.row_count for r in row_counts(standing).collect()} if standing else {}
+    staged = publish_staging(wh, raw_dir, STAGING_MODELS, staging_schema)
+    marts = _build_full_marts(wh, staged, marts_schema)
+    fact = IncrementalFact(wh, marts_schema)
+    run = fact.run(marts["fct_orders"])
+    marts[INCREMENTAL_TABLE] = fact.rows()
+    layers = [(name, "staging") for name in staged] + [(name, "marts") for name in marts]
+    known = spark.createDataFrame(
+        [(name, layer, before.get(name, 0), *((run.inserted_rows, run.deleted_rows)
+                                              if name == INCREMENTAL_TABLE else (None, None)))
+         for name, layer in layers],
+        "table_name string, layer string, rows_before bigint, inserted_rows bigint, deleted_rows bigint")
+    report = known.join(row_counts(staged | marts), "table_name").select(
+        "table_name", "layer", "rows_before", "row_count", "inserted_rows", "deleted_rows")
+    report = wh.write_table("audit", "refresh_changes", report)
+    return report, check_standing_warehouse(spark, "all", target, staging_schema, marts_schema)
+
+
+def check_standing_warehouse(spark: SparkSession, layer: str = "all", target: str = "dev",
+                             staging_schema: str | None = STAGING,
+                             marts_schema: str | None = MARTS) -> DataFrame:
+    """Run the declared checks of a layer on the warehouse as it stands and store the results.
+
+    ``staging`` covers the raw feeds and staging views, ``marts`` the mart tables. Nothing is
+    built: an object that was never published has no checks.
+    """
+    if layer not in SCOPES:
+        raise ValueError(f"layer must be one of {SCOPES}")
+    wh = Warehouse(spark, target=target)
+    objects = {name: ("staging", wh.table(None, name)) for name in RAW_TABLES if wh.exists(None, name)}
+    objects |= _standing_objects(wh, staging_schema, marts_schema)
+    checks = [c for c in declared_checks() if c.table in objects and (c.parent is None or c.parent in objects)
+              and layer in ("all", objects[c.table][0])]
+    in_marts = F.col("table_name").isin([name for name, (of, _) in objects.items() if of == "marts"])
+    results = check_suite({name: df for name, (_, df) in objects.items()}, checks)
+    return store_check_results(wh, results.select(
+        "check_name", F.when(in_marts, "marts").otherwise("staging").alias("layer"),
+        "table_name", "column_name", "status", "failures"), "standing_check_results")
+
+
 def warehouse_refresh(spark: SparkSession, raw_dir: str, scope: str = "all") -> DataFrame:
     """Full build in fixed order; one row count per built object in scope."""
     return refresh_warehouse(spark, raw_dir, scope)[0]

@@ -4,10 +4,10 @@ Each extract is one snapshot run at its extract time. A run compares the extract
 the stored open versions (one join on the key), closes changed versions and opens
 new ones. History is stored split by closing run: partition 0 holds the open
 versions and partition ``r`` the versions closed by run ``r``. A run reads only the
-open partition, adds its own closed partition and then repoints the open partition,
-so closed history is written once and never rewritten. Runs are idempotent: a run
-whose time is already the latest version start changes nothing, an interrupted run
-converges when repeated, and a run time earlier than stored history is rejected.
+open partition, and puts the new open partition and its own closed one in force in one
+step, so closed history is written once and never rewritten. The time of each run is kept
+with it: a run repeated at the latest time changes nothing, and one at an earlier time is
+rejected, whether or not the latest run found a change.
 """
 
 from __future__ import annotations
@@ -68,28 +68,39 @@ def snapshot_run(spark: SparkSession, source: DataFrame, run_at: dt.datetime,
     this run time was already applied)."""
     wh = warehouse or Warehouse(spark)
     store = snapshot_store(wh, schema, table)
-    stored = store.read()
-    latest = stored.agg(F.max("dbt_valid_from")).first()[0]
+    latest = latest_run(store)
     if latest is not None and run_at < latest:
-        raise SnapshotRunError(f"run time {run_at} is earlier than stored history {latest}")
+        raise SnapshotRunError(f"run time {run_at} is earlier than the latest run, {latest}")
     if latest is not None and run_at == latest:
         return None
-    open_versions = store.read_buckets([OPEN_PARTITION]).drop(store.BUCKET)
-    first_run = latest is None
-    result = snapshot_check(None if first_run else open_versions,
-                            source.select(*SNAPSHOT_SOURCE_COLS), SNAPSHOT_KEY,
+    open_versions = None if latest is None else store.read_buckets([OPEN_PARTITION]).drop(store.BUCKET)
+    result = snapshot_check(open_versions, source.select(*SNAPSHOT_SOURCE_COLS), SNAPSHOT_KEY,
                             SNAPSHOT_CHECK_COLS, run_at)
     # Counts and skipped keys are recorded first, while the open partition still
     # holds the state they describe; repeating an interrupted run rewrites them equal.
     _record_run(wh, schema, table, result, run_at)
     changes = store.with_bucket(result.closed_now.unionByName(result.open_after))
-    # The closed partition goes in before the open one moves, so an interruption can
-    # only leave versions visible twice (repaired by repeating the run), never lost.
-    store.replace_buckets(changes, [run_code(run_at), OPEN_PARTITION])
+    store.replace_buckets(changes, [run_code(run_at), OPEN_PARTITION], label=run_at.isoformat())
     return wh.table(schema, f"{table}_runs").where(
         F.col("snapshot_at") == ntz_literal(run_at))
 
 
+def latest_run(store: BucketedTable) -> dt.datetime | None:
+    """The time of the latest run, from the table of runs; no history is read."""
+    label = store.last_label()
+    return dt.datetime.fromisoformat(label) if label else None
+
+
+def versions_written(store: BucketedTable, run_at: dt.datetime) -> DataFrame:
+    """The versions that the run at ``run_at`` opened or closed, as they were after it."""
+    columns = [f.name for f in SNAPSHOT_SCHEMA.fields]
+    at = ntz_literal(run_at)
+    written = store.read_buckets([run_code(run_at), OPEN_PARTITION]).select(*columns)
+    return written.where(F.col("dbt_valid_to") == at).withColumn("change", F.lit("closed")).unionByName(
+        written.where((F.col("dbt_valid_from") == at) & F.col("dbt_valid_to").isNull())
+        .withColumn("change", F.lit("opened")))
+
+
 def _record_run(wh: Warehouse, schema, table, result, run_at) -> None:
     skipped = result.skipped.withColumn("snapshot_at", ntz_literal(run_at))
     for log_table, rows in ((f"{table}_runs", result.summary), (f"{table}_skipped", skipped)):
@@ -122,7 +133,7 @@ def apply_new_extracts(spark: SparkSession, extracts: DataFrame,
     the runs; every run's data work stays on the cluster.
     """
     wh = warehouse or Warehouse(spark)
-    latest = snapshot_store(wh, schema, table).read().agg(F.max("dbt_valid_from")).first()[0]
+    latest = latest_run(snapshot_store(wh, schema, table))
     times = extracts.select("snapshot_at").where(F.col("snapshot_at").isNotNull()).distinct()
     if latest is not None:
         times = times.where(F.col("snapshot_at") > ntz_literal(latest))

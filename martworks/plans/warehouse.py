@@ -133,17 +133,20 @@ def _schema_key(schema) -> list[tuple[str, str]]:
 
 
 class BucketedTable:
-    """A catalog table split into key buckets, each replaced on its own.
-
-    The table is partitioned by an integer bucket derived from the key (a key range or
-    a hash). Replacing a set of buckets writes their new rows to a fresh folder and
-    repoints only those partitions, so an upsert rewrites the buckets a batch touches
-    and leaves the rest of the table in place. Each partition switch is one catalog
-    step; merges applied through it must be idempotent (replaying a batch gives the
-    same rows), which makes a retried batch converge.
+    """A table split into key buckets, of which a run replaces some in one step.
+
+    Three catalog objects make it up. ``<name>_files`` holds every version of every bucket
+    that was ever written, as partitions. ``<name>_buckets`` is a small table that says from
+    which run to which run a version was in force. ``<name>`` is a view that joins the two, for
+    readers. A run writes the new versions first, which nobody sees, and then replaces the small
+    table in one catalog step. So readers never see half a run, a failed run changes nothing,
+    and the rows as of any earlier run can be read back for as long as their files are kept.
     """
 
     BUCKET = "key_bucket"
+    VERSION = "bucket_version"
+    #: The last run of a version that is still in force.
+    OPEN_END = (1 << 63) - 1
 
     def __init__(self, warehouse: Warehouse, custom_schema: str | None, name: str,
                  schema, bucket_of, spec: str = ""):
@@ -155,16 +158,18 @@ class BucketedTable:
         self.schema = schema
         self.bucket_of = bucket_of
         self.qualified = f"`{self.namespace}`.`{name}`"
-        self.root = f"{warehouse.location(self.namespace)}/{name}"
+        self.files = f"`{self.namespace}`.`{name}_files`"
+        self.versions = f"`{self.namespace}`.`{name}_buckets`"
+        self.root = f"{warehouse.location(self.namespace)}/{name}_files"
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.qualified.replace("`", ""))
+        return self.spark.catalog.tableExists(self.files.replace("`", ""))
 
     def stored_spec(self) -> str | None:
         """The bucketing rule recorded with the table (None when there is no table)."""
         if not self.exists():
             return None
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified}").collect()
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.files}").collect()
         return {r[0]: r[1] for r in rows}.get("bucket_spec", "")
 
     def create_if_missing(self) -> None:
@@ -176,14 +181,51 @@ class BucketedTable:
                 raise ValueError(f"{self.qualified} is bucketed by {stored!r}, not {self.spec!r}")
             return
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        self.spark.sql(f"CREATE TABLE {self.qualified} ({ddl}, `{self.BUCKET}` bigint) "
-                       f"USING parquet PARTITIONED BY (`{self.BUCKET}`) "
-                       f"LOCATION '{self.root}/base' "
-                       f"TBLPROPERTIES ('bucket_spec' = '{self.spec}')")
+        self.warehouse.write_table(self.namespace, f"{self.name}_buckets", self.spark.createDataFrame(
+            [], f"{self.BUCKET} bigint, {self.VERSION} string, from_run bigint, to_run bigint, label string"))
+        self.spark.sql(f"CREATE TABLE {self.files} ({ddl}, `{self.VERSION}` string, `{self.BUCKET}` bigint) "
+                       f"USING parquet PARTITIONED BY (`{self.VERSION}`, `{self.BUCKET}`) "
+                       f"LOCATION '{self.root}' TBLPROPERTIES ('bucket_spec' = '{self.spec}')")
+        columns = ", ".join(f"f.`{f.name}`" for f in self.schema.fields)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified} AS SELECT {columns}, f.`{self.BUCKET}` "
+                       f"FROM {self.files} f JOIN {self.versions} v USING (`{self.VERSION}`, `{self.BUCKET}`) "
+                       f"WHERE v.to_run = {self.OPEN_END}")
+
+    def last_run(self) -> int:
+        """The number of the latest run, from 1; 0 before the first."""
+        self.create_if_missing()
+        return self.spark.table(self.versions).agg(F.max("from_run")).first()[0] or 0
+
+    def last_label(self) -> str | None:
+        """The greatest label given to a run so far."""
+        self.create_if_missing()
+        return self.spark.table(self.versions).agg(F.max("label")).first()[0]
 
-    def read(self) -> DataFrame:
+    def in_force(self, run: int | None = None) -> dict[int, str]:
+        """The version of each bucket after ``run`` (one small row per bucket)."""
         self.create_if_missing()
-        return self.spark.table(self.qualified)
+        end = F.col("to_run") == self.OPEN_END if run is None else F.lit(run).between(
+            F.col("from_run"), F.col("to_run"))
+        return {r[0]: r[1] for r in self.spark.table(self.versions).where(end).select(
+            self.BUCKET, self.VERSION).collect()}
+
+    def read(self, run: int | None = None) -> DataFrame:
+        """All rows now, or as they were after ``run``."""
+        return self._read(self.in_force(run))
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Stored rows of the given buckets; partition pruning skips the rest."""
+        chosen = set(buckets)
+        return self._read({b: v for b, v in self.in_force().items() if b in chosen})
+
+    def _read(self, versions: dict[int, str]) -> DataFrame:
+        buckets: dict[str, list[int]] = {}
+        for bucket, version in versions.items():
+            buckets.setdefault(version, []).append(bucket)
+        wanted = F.lit(False)
+        for version, some in buckets.items():
+            wanted = wanted | ((F.col(self.VERSION) == version) & F.col(self.BUCKET).isin(some))
+        return self.spark.table(self.files).where(wanted).drop(self.VERSION)
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.BUCKET, self.bucket_of().cast("bigint"))
@@ -193,42 +235,33 @@ class BucketedTable:
         return sorted(r[0] for r in df_with_bucket.select(self.BUCKET).distinct().collect())
 
     def drop(self) -> None:
-        """Remove the catalog entry (files stay where they are)."""
-        if self.exists():
-            self.spark.sql(f"DROP TABLE {self.qualified}")
-
-    def read_buckets(self, buckets: list[int]) -> DataFrame:
-        """Stored rows of the given buckets; partition pruning skips the rest."""
-        return self.read().where(F.col(self.BUCKET).isin(*buckets))
-
-    def replace_buckets(self, rows: DataFrame, buckets: list[int] | None) -> None:
-        """Make ``rows`` (with the bucket column) the whole content of ``buckets``,
-        switching partitions in the order given; ``None`` means every bucket the rows
-        fill (for a table being filled from scratch)."""
-        self.create_if_missing()
-        existing = {p for p in self._partitions()}
-        path = f"{self.root}/v-{uuid.uuid4().hex}"
+        """Remove the catalog entries (files stay where they are)."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.files}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.versions}")
+
+    def replace_buckets(self, rows: DataFrame, buckets: list[int] | None, label: str | None = None) -> None:
+        """Make ``rows`` (with the bucket column) the whole content of ``buckets``; ``None``
+        means every bucket, so the rows become the whole table. ``label`` is kept with the run."""
+        run = self.last_run() + 1
+        version = f"{run}-{uuid.uuid4().hex}"
+        path = f"{self.root}/{self.VERSION}={version}"
         # Rebalanced on the bucket: adaptive execution splits a large bucket over
         # several tasks and merges small ones, so files stay few and evenly sized.
         (rows.select(*[f.name for f in self.schema.fields], self.BUCKET)
          .hint("rebalance", self.BUCKET)
          .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(path))
-        written = self._written_buckets(path)
-        if buckets is None:
-            buckets = sorted(written | existing)
-        # Buckets are switched in the order given, so callers decide which change a
-        # reader may see first.
-        for bucket in buckets:
-            spec = f"PARTITION (`{self.BUCKET}` = {bucket})"
-            location = f"{path}/{self.BUCKET}={bucket}"
-            if bucket in written:
-                if bucket in existing:
-                    self.spark.sql(f"ALTER TABLE {self.qualified} {spec} SET LOCATION '{location}'")
-                else:
-                    self.spark.sql(f"ALTER TABLE {self.qualified} ADD {spec} LOCATION '{location}'")
-            elif bucket in existing:
-                self.spark.sql(f"ALTER TABLE {self.qualified} DROP {spec}")
-        self.spark.sql(f"REFRESH TABLE {self.qualified}")
+        written = sorted(self._written_buckets(path))
+        if written:
+            self.spark.sql(f"ALTER TABLE {self.files} ADD " + " ".join(
+                f"PARTITION (`{self.VERSION}` = '{version}', `{self.BUCKET}` = {b})" for b in written))
+        before = self.spark.table(self.versions)
+        replaced = F.col("to_run") == self.OPEN_END
+        if buckets is not None:
+            replaced = replaced & F.col(self.BUCKET).isin(list(buckets))
+        added = self.spark.createDataFrame([(b, version, run, self.OPEN_END, label) for b in written], before.schema)
+        after = before.withColumn("to_run", F.when(replaced, F.lit(run - 1)).otherwise(F.col("to_run")))
+        self.warehouse.write_table(self.namespace, f"{self.name}_buckets", after.unionByName(added).coalesce(1))
 
     def _written_buckets(self, path: str) -> set[int]:
         """Buckets that received files, from the folder names (no data is read)."""
@@ -236,7 +269,3 @@ class BucketedTable:
         files = self.spark.read.schema(schema).parquet(path).inputFiles()
         marker = f"/{self.BUCKET}="
         return {int(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f}
-
-    def _partitions(self) -> list[int]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified}").collect()
-        return [int(r[0].split("=", 1)[1]) for r in rows]

@@ -11,6 +11,7 @@ batching give the same table, and a replayed micro-batch changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,38 +84,35 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, names: DataFrame,
         buckets = store.touched(incoming)
         if not buckets:
             return
-        merged = store.with_bucket(latest_order_versions(
+        store.replace_buckets(store.with_bucket(latest_order_versions(
             store.read_buckets(buckets).drop(store.BUCKET)
-            .unionByName(incoming.drop(store.BUCKET)))).persist()
-        try:
-            store.replace_buckets(merged, buckets)
-            counts = merged.groupBy(store.BUCKET, "status").agg(
-                F.count(F.lit(1)).alias("orders"))
-            tables.status_counts.replace_buckets(counts, buckets)
-        finally:
-            merged.unpersist()
+            .unionByName(incoming.drop(store.BUCKET)))), buckets)
+        # Counted from what was stored, so the merge runs once.
+        tables.status_counts.replace_buckets(
+            store.read_buckets(buckets).groupBy(store.BUCKET, "status")
+            .agg(F.count(F.lit(1)).alias("orders")), buckets)
     finally:
         incoming.unpersist()
 
 
-def run_orders_upsert_stream(spark: SparkSession, landing_dir: str, customers: DataFrame,
+def run_orders_upsert_stream(spark: SparkSession, landing_dir: str, customers: Callable[[], DataFrame],
                              checkpoint_dir: str, tables: OrderStreamTables,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = True):
     """Start the landing-file stream; returns the streaming query.
 
-    ``customers`` is the staged customer table used for names. With ``available_now``
+    ``customers`` gives the staged customer table used for names. It is asked before every
+    micro-batch, so a stream that runs on takes up new and renamed customers. With ``available_now``
     the stream processes every file present and stops; restarting with the same
     checkpoint continues after the last committed micro-batch.
     """
-    names = customer_names(customers).persist()
     reader = spark.readStream.schema(RAW_SCHEMAS["raw_orders"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        merge_order_batch(spark, batch, names, tables)
+        merge_order_batch(spark, batch, customer_names(customers()), tables)
 
     writer = (stream.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))

@@ -70,13 +70,9 @@ def merge_profile_batch(spark: SparkSession, batch: DataFrame,
         buckets = log.touched(incoming)
         if not buckets:
             return
-        rows = (log.read_buckets(buckets).unionByName(incoming).distinct()).persist()
-        try:
-            log.replace_buckets(rows, buckets)
-            versions = build_collapsed_history(rows.drop(log.BUCKET))
-            tables.history.replace_buckets(tables.history.with_bucket(versions), buckets)
-        finally:
-            rows.unpersist()
+        log.replace_buckets(log.read_buckets(buckets).unionByName(incoming).distinct(), buckets)
+        versions = build_collapsed_history(log.read_buckets(buckets).drop(log.BUCKET))
+        tables.history.replace_buckets(tables.history.with_bucket(versions), buckets)
     finally:
         incoming.unpersist()
 

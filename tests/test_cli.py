@@ -8,8 +8,8 @@ from martworks.plans.warehouse import Warehouse
 
 
 def test_incremental_command_is_repeatable(spark, sf0001, capsys):
-    assert main(["incremental", "--raw", sf0001, "--run-key", "first"]) == 0
-    assert main(["incremental", "--raw", sf0001, "--run-key", "again"]) == 0
+    assert main(["incremental", "--raw", sf0001]) == 0
+    assert main(["incremental", "--raw", sf0001]) == 0
     printed = [line for line in capsys.readouterr().out.splitlines() if "rows in" in line]
     assert len(printed) == 2 and printed[0] == printed[1]
     assert IncrementalFact(Warehouse(spark)).rows().count() > 0

@@ -8,6 +8,7 @@ import os
 import random
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from martworks.operators.merge import delete_insert
@@ -16,6 +17,7 @@ from martworks.plans.incremental import (
     build_incremental_replay,
     incremental_run,
 )
+from martworks.plans.marts import build_fct_orders
 from martworks.plans.warehouse import Warehouse
 from martworks.sources.raw import RAW_SCHEMAS
 from tests.conftest import duck, normalize_rows
@@ -126,26 +128,36 @@ def test_first_run_without_times_admits_no_later_run(spark):
     assert [r.order_id for r in stored.collect()] == [r.order_id for r in replay.collect()] == [1]
 
 
-def test_interrupted_run_keeps_its_mark(spark):
+@pytest.mark.parametrize("whole", [False, True])
+def test_failed_run_leaves_the_stored_table(spark, monkeypatch, whole):
     wh = Warehouse(spark)
     table = _table("resume")
     fact = IncrementalFact(wh, "marts", table, bucket_width=10)
+    names = _customers(spark)
     first = _orders(spark, [(1, 1, 100, h(5), h(10)), (12, 1, 100, h(6), h(10))])
-    fact.replace_all(_staged(first).join(_customers(spark).select("customer_id", "full_name"),
-                                         "customer_id", "left"))
-    later = first.unionByName(_orders(spark, [(3, 2, 300, h(7), h(20)),
-                                              (25, 2, 500, h(9), h(20))]))
-    enriched = _staged(later).join(_customers(spark).select("customer_id", "full_name"),
-                                   "customer_id", "left")
-    # Simulate a run that logged its mark and switched only the bucket of order 25.
-    fact._log("r2", h(6), "started")
-    part = fact.store.with_bucket(enriched.where("order_id = 25").select(
-        "order_id", "customer_id", "full_name", "amount_dollars", "status", "ordered_at"))
-    fact.store.replace_buckets(part, [2])
-    out = incremental_run(spark, _staged(later), _customers(spark), wh, table=table,
-                          run_key="r2")
+    later = first.unionByName(_orders(spark, [(3, 2, 300, h(7), h(20)), (25, 2, 500, h(9), h(20)),
+                                              (12, 1, 50, h(8), h(20))]))
+    fact.run(build_fct_orders(_staged(first), names))
+    enriched = build_fct_orders(_staged(later), names)
+    old = fact.rows()
+
+    def fail(*_args, **_kwargs):
+        raise OSError("the catalog is away")
+
+    # The new files are written, then the step that puts them in force fails.
+    with monkeypatch.context() as broken:
+        broken.setattr(wh, "point_table", fail)
+        with pytest.raises(OSError):
+            fact.replace_all(enriched) if whole else fact.run(enriched)
+    assert sorted(r.order_id for r in fact.rows().collect()) == [1, 12]
+    assert spark.table(f"marts.{table}").count() == 2
+    counts = fact.run(enriched)
+    assert (counts.rows_before, counts.row_count, counts.inserted_rows, counts.deleted_rows) == (2, 4, 3, 1)
+    assert sorted(r.order_id for r in fact.rows().collect()) == [1, 3, 12, 25]
     assert IncrementalFact(wh, "marts", table).bucket_width == 10
-    assert sorted(r.order_id for r in out.collect()) == [1, 3, 12, 25]
+    # Who read before still can, and the state after each run is kept.
+    assert old.count() == fact.rows(run=1).count() == 2
+    assert fact.run(enriched).inserted_rows == 0
 
 
 def test_closed_form_equals_duckdb_replay(spark, sf0001):

@@ -148,3 +148,16 @@ def test_new_extracts_keep_history_of_removed_ones(spark):
     assert hist == [(1, "A", R2), (1, "A2", None)]
     skipped = wh.table("snapshots", f"{table}_skipped").select("snapshot_at").distinct().collect()
     assert {r[0] for r in skipped} == {R1, R2}
+
+
+def test_run_before_an_unchanged_one_is_rejected(spark):
+    wh = Warehouse(spark)
+    table = f"snap_{uuid.uuid4().hex[:6]}"
+    same = [(1, "A", "a@x", "active", R1)]
+    snapshot_run(spark, _src(spark, same), R1, wh, table=table)
+    snapshot_run(spark, _src(spark, same), R2, wh, table=table)
+    before = _history(wh, table).collect()
+    with pytest.raises(SnapshotRunError):
+        snapshot_run(spark, _src(spark, [(1, "B", "a@x", "active", R1)]), R1 + (R2 - R1) / 2, wh, table=table)
+    assert snapshot_run(spark, _src(spark, same), R2, wh, table=table) is None
+    assert _history(wh, table).collect() == before

@@ -38,10 +38,10 @@ def test_orders_stream_equals_batch_rule_across_restart(spark, odd_dir):
     tables = order_stream_tables(Warehouse(spark), name=f"orders_{uuid.uuid4().hex[:6]}",
                                  bucket_width=5_000)
     checkpoint = fresh_dir(spark, "test-streams", "orders")
-    run_orders_upsert_stream(spark, landing, customers, checkpoint, tables,
+    run_orders_upsert_stream(spark, landing, lambda: customers, checkpoint, tables,
                              max_files_per_trigger=2).awaitTermination()
     second_half.repartitionByRange(5, "loaded_at").write.mode("append").parquet(landing)
-    run_orders_upsert_stream(spark, landing, customers, checkpoint, tables,
+    run_orders_upsert_stream(spark, landing, lambda: customers, checkpoint, tables,
                              max_files_per_trigger=3).awaitTermination()
     want = build_current_orders(spark, raw, customers)
     assert normalize_rows(tables.fact_rows().collect()) == normalize_rows(want.collect())

@@ -32,12 +32,16 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark):
                           lambda: F.floor(F.col("k") / 10))
     first = table.with_bucket(spark.createDataFrame([(1, "a"), (15, "b"), (27, "c")], schema))
     table.replace_buckets(first, table.touched(first))
-    before = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table.qualified}").collect()}
+    before = table.in_force()
     update = table.with_bucket(spark.createDataFrame([(16, "x")], schema))
     table.replace_buckets(update, table.touched(update))
     got = sorted((r.k, r.v) for r in table.read().collect())
     assert got == [(1, "a"), (16, "x"), (27, "c")]
-    assert before == {"key_bucket=0", "key_bucket=1", "key_bucket=2"}
+    after = table.in_force()
+    assert {b for b in before if before[b] != after[b]} == {1} and set(after) == {0, 1, 2}
+    # Readers of the catalog see the same, and the first run can be read back.
+    assert spark.table(f"marts.{table.name}").count() == 3
+    assert sorted(r.v for r in table.read(run=1).collect()) == ["a", "b", "c"]
 
 
 def test_explicit_namespace_is_used_trimmed(spark, sf0001):
