@@ -31,3 +31,19 @@ def number_rows(df: DataFrame, name: str, *order: str | Column) -> DataFrame:
     numbered = stretches.join(offsets, partition == F.col("part"))
     return numbered.select(*[F.col(f"`{c}`") for c in df.columns],
                            (F.col("ahead") + F.col(place).bitwiseAND(F.lit(mask)) + 1).alias(name))
+
+
+def rows_before(df: DataFrame, column: str, name: str, descending: bool = False) -> DataFrame:
+    """Each distinct value of ``column`` with ``name``, the number of rows whose value comes
+    strictly before it. Rows are counted per value first, so only distinct values are dealt
+    out and added up."""
+    order = F.col(column).desc() if descending else F.col(column)
+    values = df.groupBy(column).agg(F.count("*").alias("rows"))
+    dealt = materialize(values.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+    ahead = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a single task adds them up.
+    offsets = dealt.groupBy("part").agg(F.sum("rows").alias("size")).select(
+        "part", F.coalesce(F.sum("size").over(ahead.orderBy("part")), F.lit(0)).alias("offset"))
+    inside = F.coalesce(F.sum("rows").over(ahead.partitionBy("part").orderBy(order)), F.lit(0))
+    return dealt.withColumn("inside", inside).join(F.broadcast(offsets), "part").select(
+        column, (F.col("inside") + F.col("offset")).alias(name))

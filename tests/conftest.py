@@ -54,7 +54,7 @@ def odd_dir() -> str:
 def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each raw feed as a view under its own name."""
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, "raw_product_extracts", "raw_product2_extracts"):
         path = os.path.join(raw_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
