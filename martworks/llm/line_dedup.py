@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.llm.components import connected_components
@@ -37,8 +37,8 @@ GROUP_LINES = 4_000
 #: Up to so many lines behind one key are compared pair by pair, many keys at a time.
 PAIRED_LINES = 64
 PAIRS_AT_A_TIME = 1 << 17
-#: Sets of lines are dealt to one group for so many lines of the corpus.
-LINES_PER_GROUP = 10_000
+#: Sets of lines are dealt to one group for so many characters of the corpus.
+CHARACTERS_PER_GROUP = 4_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = "struct<doc_id:bigint,line:int>"
@@ -152,22 +152,22 @@ def linked_lines(texts: list[str], edits: int) -> list[tuple[int, int]]:
     return edges
 
 
-def similar_lines(lines: DataFrame, total: int, edits: int = EDITS) -> DataFrame:
+def similar_lines(lines: DataFrame, groups: int, edits: int = EDITS) -> DataFrame:
     """Edges (a, b) that join all lines within ``edits`` of each other to components.
 
     ``lines`` has ``id``, a 64-bit hash of the text, and ``text``; each line once, partitioned
     by id. Lines that share a key are compared within a task, which for a crowded key returns an
-    edge per line and not a pair for every two. More than ``GROUP_LINES`` behind one key are cut into
-    blocks, and each two blocks meet in a task. ``total`` is the number of lines.
+    edge per line and not a pair for every two. More than ``GROUP_LINES`` behind one key are cut
+    into blocks, and each two blocks meet in a task. The keys are dealt to ``groups`` tasks.
     """
-    groups = max(32, total // LINES_PER_GROUP)
-    keys = segment_keys(lines, edits).repartition("key")
-    met = keys.groupBy("key").agg(
-        F.min("id").alias("low"), F.max("id").alias("high"), F.min("probe").alias("probes_only"),
-        F.ceil(F.count("*") / GROUP_LINES).cast("int").alias("blocks")).where("low != high and not probes_only")
+    one_key = Window.partitionBy("key")
+    met = segment_keys(lines, edits).select(
+        "key", "id", F.min("id").over(one_key).alias("low"), F.max("id").over(one_key).alias("high"),
+        F.min("probe").over(one_key).alias("probes_only"),
+        F.ceil(F.count("*").over(one_key) / GROUP_LINES).cast("int").alias("blocks"))
     own = F.pmod("id", "blocks").cast("int")
     others = F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x != own))")
-    placed = (keys.join(met.select("key", "blocks"), "key").select("key", "id", "blocks").distinct()
+    placed = (met.where("low != high and not probes_only").select("key", "id", "blocks").distinct()
               .withColumn("own", own).withColumn("other", F.explode(others))
               .select("id", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("set")))
 
@@ -208,10 +208,10 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS,
                       place.alias("place"), "text"))
     # Which lines are equal is told by 128 bits of hash; their texts move only once.
     long = F.length("text") >= least_characters
-    lines = materialize(places.groupBy("id", "check").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.max(long).alias("long")))
     texts = places.where(long).groupBy("id").agg(F.first("text").alias("text"))
-    roots = connected_components(similar_lines(texts, lines.where("long").count(), edits))
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    roots = connected_components(similar_lines(texts, max(32, characters // CHARACTERS_PER_GROUP), edits))
+    lines = materialize(places.groupBy("id", "check").agg(F.min("place").alias("first"), F.count("*").alias("copies")))
     near = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     linked = lines.join(near, lines["id"] == near["node"])
     stays = linked.groupBy("root").agg(F.min("first").alias("stays"))
