@@ -13,6 +13,8 @@ from martworks.operators.lineage import materialize
 from martworks.operators.ranking import rows_before
 from martworks.plans.landing import normalize_email
 from martworks.plans.orders import MONEY_SUM, completed, latest_order_versions, staged_landed_orders
+from martworks.plans.staging import stage_from_dir
+from martworks.plans.warehouse import MARTS, Warehouse
 from martworks.sources.raw import read_raw
 
 #: Feeds that hold a customer's address.
@@ -48,6 +50,41 @@ def customer_identity_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build_identity_groups(feeds[0].unionByName(feeds[1]).unionByName(feeds[2]))
 
 
+def build_dim_persons(persons: DataFrame, profiles: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per person: the newest profile and the completed sales of all their ids.
+
+    ``persons`` maps customer_id to person_id, ``profiles`` holds every known profile row with
+    its date ``known_at``. Profiles and sales are reduced to one row per id before they meet the
+    persons, so repeated rows multiply nothing and a busy id is never moved row by row.
+    """
+    # Structs compare column by column, NULL lowest.
+    newest = F.max(F.struct("known_at", "full_name", "email", "status"))
+    known = profiles.groupBy("customer_id").agg(newest.alias("profile"))
+    sales = (completed(current, "customer_id").groupBy("customer_id")
+             .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount_dollars").alias("spent"),
+                  F.min("ordered_at").alias("first_at"), F.max("ordered_at").alias("last_at")))
+    return (persons.join(known, "customer_id", "left").join(sales, "customer_id", "left")
+            .groupBy("person_id")
+            .agg(F.count(F.lit(1)).alias("customer_ids"), F.max("profile").alias("profile"),
+                 F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+                 F.coalesce(F.sum("spent"), F.lit(0)).cast(MONEY_SUM).alias("total_spent"),
+                 F.min("first_at").alias("first_order_at"), F.max("last_at").alias("last_order_at"))
+            .select("person_id", "customer_ids", "profile.full_name", "profile.email", "profile.status",
+                    "total_orders", "total_spent", "first_order_at", "last_order_at"))
+
+
+def dim_persons(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish one record per person as marts.dim_persons."""
+    profile = ("customer_id", "full_name", "email", "status")
+    profiles = stage_from_dir(spark, raw_dir, "stg_customers").select(*profile, F.col("created_at").alias("known_at"))
+    for model in ("stg_customer_profile_history", "stg_customer_snapshot_source"):
+        profiles = profiles.unionByName(
+            stage_from_dir(spark, raw_dir, model).select(*profile, F.col("updated_at").alias("known_at")))
+    current = latest_order_versions(staged_landed_orders(spark, read_raw(spark, raw_dir, "raw_orders")))
+    return Warehouse(spark).write_table(
+        MARTS, "dim_persons", build_dim_persons(customer_identity_groups(spark, raw_dir), profiles, current))
+
+
 def build_rfm_scores(current: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Buyers with their recency, frequency and spend, each scored from 1 to 5 by the share of
     buyers who do strictly worse; equal values score equal."""

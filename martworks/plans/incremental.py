@@ -35,9 +35,9 @@ from martworks.sources.raw import read_raw
 INCREMENTAL_TABLE = "fct_orders_incremental"
 
 
-def build_incremental_replay(spark: SparkSession, raw_orders: DataFrame,
-                             customers: DataFrame) -> DataFrame:
-    """The stored table after one run per landing time, ascending, in one Spark plan.
+def entering_orders(spark: SparkSession, raw_orders: DataFrame) -> DataFrame:
+    """Staged orders that one run per landing time, ascending, would insert; ``loaded_at`` is
+    the run that inserts them.
 
     The only global step is a running maximum over one row per landing time, which
     grows with the number of landing files, not with the number of orders.
@@ -50,10 +50,16 @@ def build_incremental_replay(spark: SparkSession, raw_orders: DataFrame,
     mark = F.when(F.first("run_max").over(earlier).isNotNull(), F.max("run_max").over(earlier))
     marks = runs.select("loaded_at", mark.alias("mark"),
                         runs.agg(F.min("loaded_at")).scalar().alias("first_run"))
-    entering = (landed.join(marks, "loaded_at", "inner")
-                .where((F.col("loaded_at") == F.col("first_run"))
-                       | (F.col("ordered_at") > F.col("mark")))
-                .drop("mark", "first_run"))
+    return (landed.join(marks, "loaded_at", "inner")
+            .where((F.col("loaded_at") == F.col("first_run"))
+                   | (F.col("ordered_at") > F.col("mark")))
+            .drop("mark", "first_run"))
+
+
+def build_incremental_replay(spark: SparkSession, raw_orders: DataFrame,
+                             customers: DataFrame) -> DataFrame:
+    """The stored table after one run per landing time, ascending, in one Spark plan."""
+    entering = entering_orders(spark, raw_orders)
     # Rows of an order's last entering run survive. The last run per order is a
     # partial aggregate, and the semi join lets adaptive execution split a hot order.
     last_entry = entering.groupBy("order_id").agg(F.max("loaded_at").alias("loaded_at"))
@@ -196,5 +202,3 @@ def upsert_delete_insert(spark: SparkSession, raw_dir: str,
     batch = landed.where(F.col("loaded_at") >= cut).select(*cols)
     return Warehouse(spark).write_table(MARTS, "orders_upserted",
                                         delete_insert(target, batch, "order_id"))
-
-

@@ -18,15 +18,16 @@ DIM_CUSTOMERS_COLUMNS = ["customer_id", "full_name", "email", "status", "total_o
                          "total_spent", "first_order_at", "last_order_at"]
 
 
-def build_fct_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each staged order with its customer's full name (left join on customer_id).
+def build_fct_orders(orders: DataFrame, customers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each staged order with its customer's full name (left join on customer_id), and the
+    columns of ``orders`` named in ``carry``.
 
     A customer id staged twice doubles its orders; an order without a customer keeps
     a NULL name. The walk-in account's orders form one hot join key; adaptive
     execution splits that partition at run time.
     """
     names = customers.select("customer_id", "full_name")
-    return orders.join(names, "customer_id", "left").select(*FCT_ORDERS_COLUMNS)
+    return orders.join(names, "customer_id", "left").select(*FCT_ORDERS_COLUMNS, *carry)
 
 
 def customer_order_metrics(orders: DataFrame) -> DataFrame:
