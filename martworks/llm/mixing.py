@@ -2,7 +2,8 @@
 
 Every source gets a token target from its weight. Sources are cut into blocks of equal
 token counts, and the blocks of the mix are given out one by one to the source with the
-highest quotient, target / (2 * blocks it has + 1). A source's integer quota is divided
+highest quotient, target / (2 * blocks it has + 1). Blocks are small enough for the smallest
+target to be met closely. A source's integer quota is divided
 among its shards by the same rule. A shard puts its documents in a seeded order, takes every
 block as often as its quota covers all of them, and the first blocks once more. So at most
 one document of a shard is taken in part.
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from martworks.llm.tables import read_table
 from martworks.operators.lineage import materialize
 
+#: The largest block, and the blocks that the smallest target should at least have.
 BLOCK_TOKENS = 64
+LEAST_BLOCKS = 100
 SHARD_TOKENS = 4_000_000
 SHARD_ROWS = 50_000
 MOST_REPEATS = 3
@@ -75,13 +78,15 @@ def apportion(votes: np.ndarray, seats: int, limits: np.ndarray) -> np.ndarray:
     return won
 
 
-def _blocks(tokens: pd.Series) -> np.ndarray:
-    return -(-tokens.to_numpy() // BLOCK_TOKENS)
+def block_size(targets: np.ndarray) -> int:
+    """Tokens a block: at most a hundredth of the smallest target above zero, at least one."""
+    asked = targets[targets > 0]
+    return int(np.clip(asked.min() // LEAST_BLOCKS, 1, BLOCK_TOKENS)) if len(asked) else BLOCK_TOKENS
 
 
 def shard_quotas(shards: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     """From source, shard and ``tokens``: the source's size and target, and the shard's
-    ``quota`` of blocks. Sources are ordered by code point, null last, and the weights repeat
+    ``quota`` of blocks of ``block`` tokens. Sources are ordered by code point, null last, and the weights repeat
     along that order."""
     def by_source(rows: pd.DataFrame) -> pd.DataFrame:
         named = rows["source"].notna()
@@ -89,34 +94,32 @@ def shard_quotas(shards: DataFrame, weights: tuple[float, ...]) -> DataFrame:
                           rows[~named]])
         cycle = np.resize(np.array(weights, float), len(rows))
         rows["target"] = token_targets(rows["source_size"].to_numpy(), cycle)
-        rows["seats"] = apportion(rows["target"].to_numpy(),
-                                  round(rows["target"].sum() / BLOCK_TOKENS),
-                                  MOST_REPEATS * rows["blocks"].to_numpy())
-        return rows[["source", "source_size", "target", "seats"]]
+        block = rows["block"] = block_size(rows["target"].to_numpy())
+        rows["seats"] = apportion(rows["target"].to_numpy(), round(rows["target"].sum() / block),
+                                  MOST_REPEATS * -(-rows["source_size"].to_numpy() // block))
+        return rows[["source", "source_size", "target", "block", "seats"]]
 
     def by_shard(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("shard")
         rows["quota"] = apportion(rows["tokens"].to_numpy(float), int(rows["seats"].iloc[0]),
-                                  MOST_REPEATS * _blocks(rows["tokens"]))
-        return rows[["source", "shard", "source_size", "target", "quota"]]
+                                  MOST_REPEATS * -(-rows["tokens"].to_numpy() // rows["block"].to_numpy()))
+        return rows[["source", "shard", "source_size", "target", "block", "quota"]]
 
-    blocks = F.ceil(F.col("tokens") / BLOCK_TOKENS)
-    sources = (shards.groupBy("source").agg(F.sum("tokens").alias("source_size"),
-                                            F.sum(blocks).cast("long").alias("blocks"))
+    sources = (shards.groupBy("source").agg(F.sum("tokens").alias("source_size"))
                .withColumn("mix", F.lit(0)).groupBy("mix").applyInPandas(
-                   by_source, "source string, source_size long, target double, seats long"))
+                   by_source, "source string, source_size long, target double, block long, seats long"))
     return (shards.alias("a").join(sources.alias("b"), F.expr("a.source <=> b.source"))
-            .select("a.source", "shard", "tokens", "source_size", "target", "seats")
+            .select("a.source", "shard", "tokens", "source_size", "target", "block", "seats")
             .groupBy("source").applyInPandas(
-                by_shard, "source string, shard int, source_size long, target double, quota long"))
+                by_shard, "source string, shard int, source_size long, target double, block long, quota long"))
 
 
-def take_blocks(sizes: np.ndarray, quota: int) -> np.ndarray:
+def take_blocks(sizes: np.ndarray, quota: int, block: int) -> np.ndarray:
     """Words taken of each document when ``quota`` blocks are drawn from their sequence: every
     block equally often, then the first blocks once more."""
     ends = np.cumsum(sizes)
-    blocks = max(1, -(-int(ends[-1]) // BLOCK_TOKENS))
-    again = quota % blocks * BLOCK_TOKENS
+    blocks = max(1, -(-int(ends[-1]) // block))
+    again = quota % blocks * block
     return quota // blocks * sizes + np.clip(again - (ends - sizes), 0, sizes)
 
 
@@ -144,7 +147,7 @@ def mix_sources(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed:
         return pd.DataFrame({
             "doc_id": rows["doc_id"], "source": rows["source"], "size": rows["size"],
             "source_size": own["source_size"], "target": own["target"],
-            "taken": take_blocks(rows["size"].to_numpy(np.int64), int(own["quota"]))})
+            "taken": take_blocks(rows["size"].to_numpy(np.int64), int(own["quota"]), int(own["block"]))})
 
     return (dealt.groupBy("source", "shard").cogroup(quotas.groupBy("source", "shard"))
             .applyInPandas(take, "doc_id long, source string, size long, source_size long, "
@@ -155,17 +158,18 @@ def take_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The documents of a mix, with the columns of ``docs``: each as often as it is taken whole,
     and once more with its first words where it is taken in part. Documents of which nothing
     is taken go, unless they have no words."""
-    word = F.lit(r"[^\x20\x09-\x0D]++")
-    taken = mixed.groupBy("doc_id").agg(F.max("taken").alias("_taken"), F.max("size").alias("_size"))
-    parts = (docs.alias("d").join(taken.withColumnRenamed("doc_id", "_id"), F.expr("d.doc_id <=> _id"))
-             .withColumn("_left", F.explode(F.expr(
-                 "if(_size = 0, array(0L), transform(sequence(0L, (_taken - 1) div _size),"
-                 " i -> least(_size, _taken - i * _size)))")))
-             .where("_size = 0 or _taken > 0"))
-    text = F.when(F.col("_left") < F.col("_size"), F.array_join(F.slice(
-        F.regexp_extract_all("text", word, F.lit(0)), F.lit(1), F.col("_left").cast("int")), " ")
-    ).otherwise(F.col("text"))
-    return parts.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    taken = mixed.groupBy(F.col("doc_id").alias("id")).agg(F.max("taken").alias("taken"), F.max("size").alias("size"))
+    # Kept in structs, so that the documents may have columns of any name.
+    parts = (docs.select(F.struct("*").alias("doc")).join(taken.select(F.struct("*").alias("mix")),
+                                                         F.expr("doc.doc_id <=> mix.id"))
+             .where("mix.size = 0 or mix.taken > 0")
+             .select("doc", "mix", F.explode(F.expr(
+                 "if(mix.size = 0, array(0L), transform(sequence(0L, (mix.taken - 1) div mix.size),"
+                 " i -> least(mix.size, mix.taken - i * mix.size)))")).alias("left")))
+    words = F.regexp_extract_all(F.col("doc.text"), F.lit(r"[^\x20\x09-\x0D]++"), F.lit(0))
+    text = F.when(F.col("left") < F.col("mix.size"), F.array_join(
+        F.slice(words, F.lit(1), F.col("left").cast("int")), " ")).otherwise(F.col("doc.text"))
+    return parts.select(*[text.alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
