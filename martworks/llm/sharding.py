@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martworks.llm.tables import read_table
+from martworks.llm.tables import read_table, unused_names
 
 SHARDS = 24
 #: Rows of a shard are numbered in this many independent blocks.
@@ -34,10 +34,17 @@ def jump_shards(key: Column, shards: int) -> Column:
             F.when(at <= shards, at).otherwise(state["grown"]).alias("grown"),
             F.when(at <= shards, jump).otherwise(at).alias("next"))
 
+    def walk(state: Column, steps: int) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), state, step)
+
     zero = F.lit(0).cast("long")
     start = F.struct(zero.alias("shard"), zero.alias("grown"), zero.alias("next"))
-    # Every step of the chain is at least one, so shards + 1 steps always reach its end.
-    return F.aggregate(F.sequence(F.lit(0), F.lit(shards)), start, step)
+    # A chain has about log(shards) numbers, and only one in a million or so is longer than the
+    # first walk. Every step is at least one, so as many steps as shards always reach the end.
+    first = min(shards + 1, 3 * shards.bit_length() + 8)
+    walked = F.transform(F.array(walk(start, first)), lambda state: F.when(
+        state["next"] <= shards, walk(state, shards + 1)).otherwise(state))
+    return walked[0]
 
 
 def shard_rows(rows: DataFrame, key: str, shards: int = SHARDS) -> DataFrame:
@@ -48,24 +55,23 @@ def shard_rows(rows: DataFrame, key: str, shards: int = SHARDS) -> DataFrame:
     before. Repeated keys share a shard and get slots of their own. The columns added
     replace columns of the same names; an empty table stays empty.
     """
-    at = jump_shards(F.col(key), shards)
-    placed = (rows.withColumn("_jump", at)
-              .withColumn("shard", F.col("_jump.shard").cast("int"))
-              .withColumn("grown_shard", F.col("_jump.grown").cast("int"))
-              .withColumn("_block", F.pmod(F.xxhash64(F.lit("slot"), F.col(key)),
-                                           F.lit(NUMBERING_BLOCKS)).cast("int"))
-              .drop("_jump"))
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(
+    jump, block, ahead, place = unused_names(rows, "jump", "block", "ahead", "place")
+    placed = (rows.withColumn(jump, jump_shards(F.col(key), shards))
+              .withColumn("shard", F.col(f"{jump}.shard").cast("int"))
+              .withColumn("grown_shard", F.col(f"{jump}.grown").cast("int"))
+              .withColumn(block, F.pmod(F.xxhash64(F.lit("slot"), F.col(key)),
+                                        F.lit(NUMBERING_BLOCKS)).cast("int"))
+              .drop(jump))
+    before = Window.partitionBy("shard").orderBy(block).rowsBetween(
         Window.unboundedPreceding, -1)
     # At most shards * NUMBERING_BLOCKS rows.
-    blocks = (placed.groupBy("shard", "_block").agg(F.count("*").alias("_rows"))
-              .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-              .drop("_rows"))
-    within = Window.partitionBy("shard", "_block").orderBy(key)
-    return (placed.withColumn("_place", F.row_number().over(within))
-            .join(F.broadcast(blocks), ["shard", "_block"])
-            .withColumn("slot", F.col("_before") + F.col("_place") - 1)
-            .drop("_block", "_before", "_place"))
+    blocks = placed.groupBy("shard", block).agg(F.count("*").alias("rows")).select(
+        "shard", block, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(ahead))
+    within = Window.partitionBy("shard", block).orderBy(key)
+    return (placed.withColumn(place, F.row_number().over(within))
+            .join(F.broadcast(blocks), ["shard", block])
+            .withColumn("slot", F.col(ahead) + F.col(place) - 1)
+            .drop(block, ahead, place))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -8,3 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``, through Spark's own reader, so any store works."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores before it as keep it apart from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    longest = max((len(c) - len(c.lstrip("_")) for c in taken), default=0)
+    return ["_" * (longest + 1) + name for name in names]

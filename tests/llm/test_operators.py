@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from martworks.llm import (
@@ -171,6 +172,20 @@ def test_mixing(docs, rows):
     assert words == found["taken"].sum()
 
 
+def test_small_sources_meet_their_targets(spark):
+    sizes = {"a": [20], "b": [65], "c": [70, 60], "d": [1, 0], "e": [300] * 40, "f": [0]}
+    made = [(i, s, n, "own") for i, (s, n) in enumerate((s, n) for s, ns in sizes.items() for n in ns)]
+    sized = spark.createDataFrame(made, "doc_id long, source string, size long, _size string")
+    found = mixing.mix_sources(sized).toPandas()
+    assert (found["taken"] <= 3 * found["size"]).all()
+    for source, rows in found.groupby("source"):
+        assert rows["taken"].sum() == pytest.approx(rows["target"].iloc[0], rel=0.05), source
+    docs = spark.createDataFrame([(i, " ".join(["w"] * n), own) for i, _, n, own in made],
+                                 "doc_id long, text string, _size string")
+    texts = mixing.take_texts(docs, mixing.mix_sources(sized)).collect()
+    assert sum(len(r.text.split()) for r in texts) == found["taken"].sum() and {r._size for r in texts} == {"own"}
+
+
 def test_apportion_gives_seats_by_highest_quotients():
     rng = np.random.default_rng(4)
     for _ in range(50):
@@ -263,6 +278,21 @@ def test_shards(docs, rows):
     assert grown == {r.doc_id: r.grown_shard for r in found}
 
 
+@pytest.mark.parametrize("shards", [1, 24, 24_000])
+def test_jump_hash_follows_the_whole_chain(spark, shards):
+    def chain(key, shards):
+        seed, at = xxhash.xxh64_intdigest(key.to_bytes(8, "little"), 42), 0
+        while at < shards:
+            last, bits = at, xxhash.xxh64_intdigest(at.to_bytes(8, "little"), seed) >> 33
+            at = int((at + 1) / ((bits + 1) / 2 ** 31))
+        return last
+    keys = spark.range(2000).withColumn("_block", F.lit("own")).withColumn("__place", F.lit("own"))
+    found = sharding.shard_rows(keys, "id", shards).collect()
+    assert {r.id: (r.shard, r.grown_shard) for r in found} == {
+        k: (chain(k, shards), chain(k, shards + 1)) for k in range(2000)}
+    assert {(r._block, r["__place"]) for r in found} == {("own", "own")}
+
+
 def test_quality_model_finds_held_out_junk(spark):
     rng = random.Random(5)
     rows = [(i, _text(rng, 80) if i % 5 else " ".join(w + "***" for w in _text(rng, 80).split())) for i in range(600)]
