@@ -5,6 +5,7 @@
     python -m martworks check [--layer all|staging|marts]
     python -m martworks freshness --raw /data/landing [--as-of 2026-01-02T00:00:00]
     python -m martworks incremental --raw /data/landing
+    python -m martworks publish-orders --raw /data/landing
     python -m martworks snapshots --raw /data/landing
     python -m martworks stream-orders --landing /data/landing/orders --raw /data/landing
     python -m martworks stream-profile --landing /data/landing/profile_log
@@ -20,9 +21,11 @@ import datetime as dt
 import sys
 
 from martworks.plans import incremental, quality, refresh, snapshots
+from martworks.plans.publishing import AuditedOrders
 from martworks.plans.staging import stage_from_dir
 from martworks.plans.warehouse import SNAPSHOTS, Warehouse
 from martworks.session import build_session, job_dir
+from martworks.sources.raw import read_raw
 from martworks.streaming.orders import order_stream_tables, run_orders_upsert_stream
 from martworks.streaming.profile import profile_stream_tables, run_profile_scd2_stream
 
@@ -45,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--as-of", type=dt.datetime.fromisoformat, default=None, help="now, if not given")
     p = sub.add_parser("incremental", help="one incremental run of the order fact")
     p.add_argument("--raw", required=True)
+    p = sub.add_parser("publish-orders", help="audit the landed order files and publish those that pass")
+    p.add_argument("--raw", required=True)
     p = sub.add_parser("snapshots", help="apply the profile extracts taken since the last run")
     p.add_argument("--raw", required=True)
     p = sub.add_parser("stream-orders", help="upsert landing order files into the fact")
@@ -72,6 +77,10 @@ def main(argv: list[str] | None = None) -> int:
             spark, stage_from_dir(spark, args.raw, "stg_orders"),
             stage_from_dir(spark, args.raw, "stg_customers"))
         print(f"{out.count()} rows in the incremental order fact")
+    elif args.command == "publish-orders":
+        orders = AuditedOrders(Warehouse(spark))
+        orders.publish(read_raw(spark, args.raw, "raw_orders"), stage_from_dir(spark, args.raw, "stg_customers"))
+        orders.audits().where("outcome = 'held'").show(100, truncate=False)
     elif args.command == "snapshots":
         warehouse = snapshots.apply_new_extracts(
             spark, stage_from_dir(spark, args.raw, "stg_customer_snapshot_source"))

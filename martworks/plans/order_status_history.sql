@@ -9,9 +9,12 @@ WITH staged AS (
     FROM raw_orders
     WHERE order_id IS NOT NULL AND status IN ('pending', 'completed', 'cancelled')
       AND loaded_at IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, loaded_at
+        ORDER BY ordered_at DESC NULLS LAST, amount_cents DESC NULLS LAST, status,
+                 customer_id NULLS FIRST, product_id NULLS FIRST) = 1
 ), marked AS (
-    SELECT *, lag(scd2_change_hash) OVER (PARTITION BY order_id
-                                          ORDER BY loaded_at, scd2_change_hash) AS prev_hash
+    SELECT *, lag(scd2_change_hash) OVER (PARTITION BY order_id ORDER BY loaded_at) AS prev_hash
     FROM staged
 ), starts AS (
     SELECT * FROM marked WHERE prev_hash IS NULL OR prev_hash <> scd2_change_hash
@@ -21,4 +24,4 @@ SELECT order_id, customer_id, status, amount_dollars, ordered_at, scd2_change_ha
        coalesce(lead(loaded_at) OVER w, TIMESTAMP '9999-12-31 23:59:59') AS dbt_valid_to,
        lead(loaded_at) OVER w IS NULL AS is_current
 FROM starts
-WINDOW w AS (PARTITION BY order_id ORDER BY loaded_at, scd2_change_hash)
+WINDOW w AS (PARTITION BY order_id ORDER BY loaded_at)
