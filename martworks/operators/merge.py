@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,29 +43,45 @@ def _descending(col: Column, dtype) -> Column:
     raise TypeError(f"cannot order {dtype.simpleString()} descending in an aggregate key")
 
 
+def _restored(value: Column, dtype) -> Column:
+    """The column that :func:`_descending` made ``value`` from."""
+    if isinstance(dtype, T.TimestampNTZType):
+        seconds = (-value).cast("decimal(19,0)") * F.lit(Decimal("0.000001"))
+        return ntz_literal(EPOCH) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    if isinstance(dtype, T.TimestampType):
+        return F.timestamp_micros(-value)
+    if isinstance(dtype, T.DateType):
+        return F.date_add(F.lit(EPOCH.date()), -value)
+    return -value
+
+
 def pick_per_key(df: DataFrame, key: str | Sequence[str],
                  order: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per key: the row that sorts first under ``order``.
 
     ``order`` lists ``(column, "asc" | "desc")``; NULL counts as the lowest value, so
-    it wins an ascending column and loses a descending one. This is one aggregate
-    (``min_by`` over a key that encodes the order), so rows are combined on the map
+    it wins an ascending column and loses a descending one. This is one aggregate (the
+    minimum of a struct that encodes the order), so rows are combined on the map
     side: a key with very many rows, or many exact copies, never reaches one task as
-    raw rows. Rows that tie on every order column must be interchangeable.
+    raw rows. The ordering columns are decoded from the struct, not shuffled a second
+    time. Of rows that tie on every order column, the one with the smallest other values is
+    taken, known ones before NULL.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    parts = []
+    parts, values = [], {}
     for i, (name, direction) in enumerate(order):
-        col = F.col(name)
+        col, dtype, value = F.col(name), df.schema[name].dataType, F.col(f"_pick.v{i}")
         if direction == "asc":
             parts += [col.isNotNull().alias(f"p{i}"), col.alias(f"v{i}")]
+            values[name] = value
         elif direction == "desc":
-            parts += [col.isNull().alias(f"p{i}"),
-                      _descending(col, df.schema[name].dataType).alias(f"v{i}")]
+            parts += [col.isNull().alias(f"p{i}"), _descending(col, dtype).alias(f"v{i}")]
+            values[name] = _restored(value, dtype)
         else:
             raise ValueError("direction must be 'asc' or 'desc'")
-    values = [c for c in df.columns if c not in keys]
-    picked = (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*values), F.struct(*parts)).alias("_pick")))
-    return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in values]).select(
-        *df.columns)
+    for i, name in enumerate(c for c in df.columns if c not in keys and c not in values):
+        parts += [F.col(name).isNull().alias(f"m{i}"), F.col(name).alias(f"o{i}")]
+        values[name] = F.col(f"_pick.o{i}")
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("_pick"))
+    return picked.select(*[F.col(c) if c in keys else values[c].cast(df.schema[c].dataType).alias(c)
+                           for c in df.columns])

@@ -271,11 +271,12 @@ def build_order_status_history(landed: DataFrame) -> DataFrame:
     from the landing time of its first delivery until the next change; the last
     version is current. Of several deliveries at one landing time, the version that
     :data:`VERSION_ORDER` prefers counts, so the current row is the order's current version.
+    An order has one row per landing time at most, so none is split over tasks.
     """
     from martworks.operators.history import scd2_from_history
     versions = scd2_from_history(
         pick_per_key(landed, ["order_id", "loaded_at"], VERSION_ORDER[1:]).drop("product_id"),
-        "order_id", list(ORDER_TRACKED), "loaded_at", close_on="next_change")
+        "order_id", list(ORDER_TRACKED), "loaded_at", close_on="next_change", split_hot_keys=False)
     return versions.select("order_id", "customer_id", "status", "amount_dollars", "ordered_at",
                            "scd2_change_hash", "dbt_valid_from", "dbt_valid_to", "is_current")
 
