@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martworks.functions.expressions import micros_between
 from martworks.operators.merge import pick_per_key
 from martworks.plans.staging import orders_staging_sql, stage_from_dir
+from martworks.plans.warehouse import BucketedTable
 from martworks.sources.raw import read_raw
 
 MONEY_SUM = "decimal(28,2)"
@@ -57,6 +58,12 @@ def latest_order_versions(landed: DataFrame) -> DataFrame:
     return pick_per_key(landed, "order_id", VERSION_ORDER)
 
 
+def store_latest_versions(store: BucketedTable, rows: DataFrame, buckets: list[int]) -> None:
+    """Make the winning version of each order in ``rows`` the content of ``buckets``, in one shuffle."""
+    latest = pick_per_key(store.deal(rows, "order_id"), [store.BUCKET, store.SLICE, "order_id"], VERSION_ORDER)
+    store.replace_buckets(latest, buckets, dealt=True)
+
+
 def build_current_orders(spark: SparkSession, raw_orders: DataFrame,
                          customers: DataFrame, keep_product: bool = False) -> DataFrame:
     """The current version of every order with its customer's name."""

@@ -145,6 +145,8 @@ class BucketedTable:
 
     BUCKET = "key_bucket"
     VERSION = "bucket_version"
+    #: Part of a bucket that one task merges, of so many.
+    SLICE, SLICES = "bucket_slice", 4
     #: The last run of a version that is still in force.
     OPEN_END = (1 << 63) - 1
 
@@ -240,16 +242,24 @@ class BucketedTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.files}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.versions}")
 
-    def replace_buckets(self, rows: DataFrame, buckets: list[int] | None, label: str | None = None) -> None:
+    def deal(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` dealt to tasks by bucket and slice. What is then grouped by bucket, slice and
+        ``key`` needs no other shuffle, and neither does storing it."""
+        part = F.pmod(F.xxhash64(key), F.lit(self.SLICES))
+        return self.with_bucket(rows).withColumn(self.SLICE, part).repartition(self.BUCKET, self.SLICE)
+
+    def replace_buckets(self, rows: DataFrame, buckets: list[int] | None, label: str | None = None,
+                        dealt: bool = False) -> None:
         """Make ``rows`` (with the bucket column) the whole content of ``buckets``; ``None``
-        means every bucket, so the rows become the whole table. ``label`` is kept with the run."""
+        means every bucket, so the rows become the whole table. ``label`` is kept with the run.
+        ``dealt`` says that :meth:`deal` has dealt the rows out."""
         run = self.last_run() + 1
         version = f"{run}-{uuid.uuid4().hex}"
         path = f"{self.root}/{self.VERSION}={version}"
         # Rebalanced on the bucket: adaptive execution splits a large bucket over
         # several tasks and merges small ones, so files stay few and evenly sized.
-        (rows.select(*[f.name for f in self.schema.fields], self.BUCKET)
-         .hint("rebalance", self.BUCKET)
+        rows = rows.select(*[f.name for f in self.schema.fields], self.BUCKET)
+        ((rows if dealt else rows.hint("rebalance", self.BUCKET))
          .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(path))
         written = sorted(self._written_buckets(path))
         if written:

@@ -23,6 +23,7 @@ from martworks.plans.orders import (
     customer_names,
     latest_order_versions,
     staged_landed_orders,
+    store_latest_versions,
 )
 from martworks.plans.warehouse import MARTS, BucketedTable, Warehouse
 from martworks.sources.raw import RAW_SCHEMAS
@@ -84,9 +85,7 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, names: DataFrame,
         buckets = store.touched(incoming)
         if not buckets:
             return
-        store.replace_buckets(store.with_bucket(latest_order_versions(
-            store.read_buckets(buckets).drop(store.BUCKET)
-            .unionByName(incoming.drop(store.BUCKET)))), buckets)
+        store_latest_versions(store, store.read_buckets(buckets).unionByName(incoming), buckets)
         # Counted from what was stored, so the merge runs once.
         tables.status_counts.replace_buckets(
             store.read_buckets(buckets).groupBy(store.BUCKET, "status")
