@@ -19,7 +19,7 @@ from martworks.functions.expressions import cents_to_dollars_sql
 from martworks.operators.lineage import materialize
 from martworks.operators.merge import delete_insert
 from martworks.plans.landing import QUARANTINE
-from martworks.plans.orders import latest_order_versions
+from martworks.plans.orders import latest_order_versions, store_latest_versions
 from martworks.plans.staging import ORDER_STATUSES, stage_from_dir
 from martworks.plans.warehouse import MARTS, BucketedTable, Warehouse
 from martworks.sources.raw import RAW_SCHEMAS, read_raw
@@ -125,9 +125,7 @@ class AuditedOrders:
         latest = materialize(store.with_bucket(latest_order_versions(good.select(*columns))))
         touched = store.touched(latest)
         if touched:
-            merged = latest_order_versions(
-                store.read_buckets(touched).select(*columns).unionByName(latest.select(*columns)))
-            store.replace_buckets(store.with_bucket(merged), touched)
+            store_latest_versions(store, store.read_buckets(touched).unionByName(latest), touched)
 
 
 def audited_order_publish(spark: SparkSession, raw_dir: str, tolerated_share: Decimal = TOLERATED_SHARE) -> DataFrame:
