@@ -173,7 +173,8 @@ def build_drift_report(full: DataFrame, incremental: DataFrame) -> DataFrame:
     cols = FCT_ORDERS_COLUMNS
     tagged = (full.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
               .unionByName(incremental.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
-    counts = tagged.groupBy(*cols).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+    # Hardly any row repeats, so counting before the shuffle would only fill a task's memory.
+    counts = tagged.repartition(*cols).groupBy(*cols).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
     diff = counts.where(F.col("_a") != F.col("_b")).select(
         *cols,
         F.when(F.col("_a") > F.col("_b"), F.lit("missing_from_incremental"))
