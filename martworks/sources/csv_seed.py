@@ -64,6 +64,7 @@ def multiset_mismatches(loaded: DataFrame, source: DataFrame) -> DataFrame:
     cols = loaded.columns
     tagged = (loaded.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_s"))
               .unionByName(source.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_s"))))
-    counts = tagged.groupBy(*cols).agg(F.sum("_l").alias("_l"), F.sum("_s").alias("_s"))
+    # Hardly any row repeats, so counting before the shuffle would only fill a task's memory.
+    counts = tagged.repartition(*cols).groupBy(*cols).agg(F.sum("_l").alias("_l"), F.sum("_s").alias("_s"))
     return counts.where(F.col("_l") > F.col("_s")).select(
         *cols, (F.col("_l") - F.col("_s")).alias("surplus"))
