@@ -27,6 +27,9 @@ STAGING = "staging"
 MARTS = "marts"
 SNAPSHOTS = "snapshots"
 
+#: Codec of table files. Versions stay on storage, so small files matter more than fast ones.
+COMPRESSION = "zstd"
+
 
 def generate_schema_name(custom_schema: str | None, target_schema: str) -> str:
     """A custom namespace is used as given, trimmed; without one, the target's."""
@@ -99,7 +102,7 @@ class Warehouse:
         out = df
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        writer = out.write.mode("errorifexists")
+        writer = out.write.mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -260,7 +263,7 @@ class BucketedTable:
         # several tasks and merges small ones, so files stay few and evenly sized.
         rows = rows.select(*[f.name for f in self.schema.fields], self.BUCKET)
         ((rows if dealt else rows.hint("rebalance", self.BUCKET))
-         .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(path))
+         .write.mode("errorifexists").option("compression", COMPRESSION).partitionBy(self.BUCKET).parquet(path))
         written = sorted(self._written_buckets(path))
         if written:
             self.spark.sql(f"ALTER TABLE {self.files} ADD " + " ".join(

@@ -52,3 +52,13 @@ def test_explicit_namespace_is_used_trimmed(spark, sf0001):
     assert views["stg_products"].count() > 0
     # Raw feeds go to the target's own namespace.
     assert spark.catalog.tableExists("analytics.raw_products")
+
+
+def test_table_files_are_compressed_well(spark):
+    wh = Warehouse(spark)
+    rows = spark.range(5).withColumnRenamed("id", "n")
+    table = wh.write_table("marts", f"t_{uuid.uuid4().hex[:6]}", rows)
+    store = BucketedTable(wh, "marts", f"b_{uuid.uuid4().hex[:6]}", rows.schema, lambda: F.col("n"))
+    store.replace_buckets(store.with_bucket(rows), None)
+    files = [*table.inputFiles(), *store.read().inputFiles()]
+    assert files and all(".zstd." in f for f in files)
