@@ -1,8 +1,8 @@
 """Stream landing order files into the order fact, keeping each order's latest version.
 
-Files are read with the declared raw schema. Each micro-batch is staged, reduced to
-one version per order, given its customer's name, and merged into a bucketed fact
-table: only the order-id ranges the batch touches are rewritten. Per-bucket status
+Files are read with the declared raw schema. Each micro-batch is staged, given its
+customers' names, and merged into a bucketed fact table, which keeps one version per
+order: only the order-id ranges the batch touches are rewritten. Per-bucket status
 counts are replaced alongside, so the number of orders per status is maintained
 without rescanning the fact. Which version wins depends only on the rows themselves
 (landing time first), never on arrival order, so late files, re-sent files and any
@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from martworks.plans.orders import (
     CURRENT_ORDER_COLUMNS,
     customer_names,
-    latest_order_versions,
     staged_landed_orders,
     store_latest_versions,
 )
@@ -77,9 +76,9 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, names: DataFrame,
                       tables: OrderStreamTables) -> None:
     """Upsert one micro-batch of raw landing rows into the fact and status counts."""
     store = tables.facts
-    latest = latest_order_versions(staged_landed_orders(batch.sparkSession, batch))
+    # The merge picks each order's version, so the batch needs no shuffle of its own for that.
     incoming = store.with_bucket(
-        latest.join(names, "customer_id", "left")
+        staged_landed_orders(batch.sparkSession, batch).join(names, "customer_id", "left")
         .select(*[f.name for f in ORDER_STORE_SCHEMA.fields])).persist()
     try:
         buckets = store.touched(incoming)
