@@ -40,7 +40,8 @@ STARTS = 20
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 #: At the least similarity, all but 3 in 10,000 pairs share a bucket; equal paragraphs always do.
-BANDS, ROWS = 8, 2
+#: With fewer rows a band, paragraphs that share little would join families that grow with the table.
+BANDS, ROWS = 16, 4
 
 _RUNS = LEAST_WORDS - SHINGLE_WORDS + 1
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -231,11 +232,10 @@ def _whole(roots: DataFrame) -> DataFrame:
 def similar_kinds(docs: DataFrame, kinds: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """``node`` and ``root``: components of kinds that are unequal but similar enough. ``kinds``
     has each kind and ``low``, the first document with it."""
-    posted = kind_buckets(docs)
     # Kinds are hashes, so the smallest is a random one, and the same in all its buckets.
-    stars = posted.groupBy("bucket").agg(F.min("kind").alias("centre"), F.max("kind").alias("last")).where(
-        "centre != last").select("bucket", "centre")
-    edges = posted.join(stars, "bucket").where("kind != centre").select("kind", "centre")
+    members = Window.partitionBy("bucket").orderBy("kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    edges = (kind_buckets(docs).select("kind", F.first("kind").over(members).alias("centre"))
+             .where("kind != centre"))
     families = _whole(connected_components(edges)).select(F.col("node").alias("kind"), F.col("root").alias("family"))
     return _whole(connected_components(confirm_links(materialize(_with_shingles(docs, families, kinds)), percent)))
 

@@ -229,6 +229,18 @@ def test_similar_paragraphs_link_whatever_words_differ(spark):
     assert found == {(i, 0 if i % 2 else 9, 60, i % 2 == 1, i - i % 2) for i in range(120)}
 
 
+def test_paragraphs_that_share_little_rarely_meet(spark):
+    rng = random.Random(3)
+    phrase = _text(rng, 12)
+    texts = [f"{_text(rng, 24)} {phrase} {_text(rng, 24)}" for _ in range(300)]
+    posted = passages.kind_buckets(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    buckets = {}
+    for r in posted:
+        buckets.setdefault(r.bucket, set()).add(r.kind)
+    assert len({r.kind for r in posted}) == 300
+    assert len(set().union(*(kinds for kinds in buckets.values() if len(kinds) > 1))) < 100
+
+
 def test_exact_passages_have_their_full_extent(spark):
     rng = random.Random(10)
     rows, expected = [], set()
