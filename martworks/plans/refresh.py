@@ -49,7 +49,7 @@ def _build_full_marts(warehouse: Warehouse, staged: dict[str, DataFrame],
         "dim_customers": warehouse.write_table(marts_schema, "dim_customers",
                                                build_dim_customers(customers, orders)),
         SCD2_TABLE: warehouse.write_table(
-            marts_schema, SCD2_TABLE, build_profile_scd2(staged["stg_customer_profile_history"]),
+            marts_schema, SCD2_TABLE, build_profile_scd2(staged["stg_customer_profile_history"], store_log=False),
             sort_within=["customer_id", "dbt_valid_from"]),
     }
 
@@ -165,7 +165,7 @@ def profile_history_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     staged = publish_staging(wh, raw_dir, ("stg_customer_profile_history",))
     table = wh.write_table(MARTS, SCD2_TABLE,
-                           build_profile_scd2(staged["stg_customer_profile_history"]),
+                           build_profile_scd2(staged["stg_customer_profile_history"], store_log=False),
                            sort_within=["customer_id", "dbt_valid_from"])
     return row_counts({SCD2_TABLE: table})
 

@@ -71,7 +71,7 @@ def merge_profile_batch(spark: SparkSession, batch: DataFrame,
         if not buckets:
             return
         log.replace_buckets(log.read_buckets(buckets).unionByName(incoming).distinct(), buckets)
-        versions = build_collapsed_history(log.read_buckets(buckets).drop(log.BUCKET))
+        versions = build_collapsed_history(log.read_buckets(buckets).drop(log.BUCKET), store_log=False)
         tables.history.replace_buckets(tables.history.with_bucket(versions), buckets)
     finally:
         incoming.unpersist()
